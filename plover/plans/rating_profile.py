@@ -132,12 +132,14 @@ def _rating_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def most_frequent_rating(spark: SparkSession, folder: str) -> DataFrame:
     c = _rating_counts(spark, folder)
-    return c.where(F.col("n") == F.max("n").over(Window.partitionBy())).select("rating", "n", "share")
+    top = c.withColumn("_top", F.max("n").over(Window.partitionBy()))
+    return top.where(F.col("n") == F.col("_top")).select("rating", "n", "share")
 
 
 def least_frequent_rating(spark: SparkSession, folder: str) -> DataFrame:
     c = _rating_counts(spark, folder)
-    return c.where(F.col("n") == F.min("n").over(Window.partitionBy())).select("rating", "n", "share")
+    low = c.withColumn("_low", F.min("n").over(Window.partitionBy()))
+    return low.where(F.col("n") == F.col("_low")).select("rating", "n", "share")
 
 
 def rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
