@@ -53,3 +53,16 @@ def warehouse_root(spark: SparkSession) -> str:
     if root:
         return root
     return checkpoint_root(spark).rstrip("/") + "/plover-tables"
+
+
+def ship_by_value(module) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Functions given to ``applyInPandas`` or ``mapInPandas`` are pickled by
+    reference when their module is importable on the driver; executors that
+    do not have this package installed could not load them.  Registering the
+    module makes the small helpers travel with the task instead.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
