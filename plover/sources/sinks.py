@@ -20,9 +20,12 @@ def new_version() -> str:
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> str:
-    """Write df as a new version of table ``name`` under root; return the version path."""
-    path = f"{root.rstrip('/')}/{name}/{VERSION_PREFIX}{new_version()}"
+def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet", version: str | None = None) -> str:
+    """Write df as a new version of table ``name`` under root; return the version path.
+
+    Tables written together (a table and its manifest) may share one version name.
+    """
+    path = f"{root.rstrip('/')}/{name}/{VERSION_PREFIX}{version or new_version()}"
     df.write.format(fmt).mode("errorifexists").save(path)
     return path
 
@@ -53,6 +56,15 @@ def read_latest(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return spark.read.format(fmt).load(path) if path else None
 
 
+def version_of(path: str) -> str:
+    """The version name of a path returned by publish or latest_version."""
+    return path.rstrip("/").rsplit("/", 1)[-1].removeprefix(VERSION_PREFIX)
+
+
+def version_path(root: str, name: str, version: str) -> str:
+    return f"{root.rstrip('/')}/{name}/{VERSION_PREFIX}{version}"
+
+
 def publish_and_read(df: DataFrame, root: str, name: str) -> DataFrame:
     """Publish df and return the table as read back from storage."""
     path = publish(df, root, name)
