@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 
 from plover.functions.ratings import count_share_label, epoch_date
 from plover.functions.titles import bare_name, genre_tokens
+from plover.operators.genres import with_genre_indicators
 from plover.operators.indexing import dense_index
+from plover.operators.sketches import distinct_per_key, heavy_keys, quartiles_per_key
 from plover.plans.context import base_rows, holdout, train_rows
+from plover.session import warehouse_root
+from plover.sources.sinks import publish_and_read
+from plover.sources.tables import read_ratings
 
 MIN_SUPPORT = 30
 TOP_K = 10
@@ -265,3 +270,58 @@ def interaction_triplets(spark: SparkSession, folder: str) -> DataFrame:
     users = dense_index(t, "user_id", "user_index")
     items = dense_index(t, "item_id", "item_index")
     return t.join(users, "user_id").join(items, "item_id").select("user_id", "item_id", "user_index", "item_index", "rating")
+
+
+def approx_distinct_raters(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct raters per item over delivered ratings that have a rating, repeats included."""
+    rows = read_ratings(spark, folder).where(F.col("rating").isNotNull())
+    return distinct_per_key(rows, "item_id", "user_id", "n_raters")
+
+
+def approx_rating_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated rating quartiles of each item with more than 30 base rows."""
+    return quartiles_per_key(base_rows(spark, folder), "item_id", "rating", MIN_SUPPORT)
+
+
+HEAVY_SHARE = 0.01
+
+
+def approx_top_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Items holding at least 1 % of all delivered rating rows, with their row counts."""
+    return heavy_keys(read_ratings(spark, folder), "item_id", HEAVY_SHARE)
+
+
+def genre_indicator_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Base rows widened with one 0/1 column per genre found in the base rows."""
+    return with_genre_indicators(base_rows(spark, folder))
+
+
+# The listing and chart tables written by publish_profile_tables, by query name.
+PROFILE_TABLES = {
+    "item_rating_profile": item_rating_profile,
+    "user_rating_profile": user_rating_profile,
+    "rating_histogram": rating_histogram,
+    "frequency_of_frequencies": frequency_of_frequencies,
+    "genre_distribution": genre_distribution,
+    "most_rated_items": most_rated_items,
+    "least_rated_items": least_rated_items,
+    "best_rated_supported": best_rated_supported,
+    "worst_rated_supported": worst_rated_supported,
+}
+
+
+def publish_profile_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each profile listing or chart table under its name; list what was written.
+
+    Each table is written as a new version and counted as read back, so the
+    listing reports what a reader of the folder sees.
+    """
+    root = warehouse_root(spark).rstrip("/") + "/profile"
+    written = []
+    for name, job in PROFILE_TABLES.items():
+        stored = publish_and_read(job(spark, folder), root, name)
+        written.append(stored.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows")))
+    out = written[0]
+    for w in written[1:]:
+        out = out.unionByName(w)
+    return out
