@@ -154,3 +154,7 @@ SELECT user_id, item_id,
        CAST((row_number() OVER (ORDER BY md5('fold:1:' || user_id || ':' || item_id), user_id, item_id) - 1) % 10 AS INTEGER) AS fold
 FROM train"""
 )
+
+STREAM_ITEM_STATS_SQL = (
+    "WITH" + BASE_ROWS_CTE + "\nSELECT item_id, count(*) AS n_ratings, avg(rating) AS mean_rating FROM base GROUP BY item_id"
+)

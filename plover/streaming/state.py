@@ -1,0 +1,51 @@
+"""Versioned state tables maintained by a streaming query's micro-batches.
+
+``foreachBatch`` hands each micro-batch to a function together with its
+epoch id.  A micro-batch reads the newest committed version of its state
+tables, folds the new rows in and writes every table as a new version
+under one version name, then writes the commit manifest (the list of
+epochs applied) under the same name.  Only versions with a manifest are
+read.  Hence:
+
+- a job killed mid-write leaves an unread partial version and the last
+  committed one in place; nothing is deleted or overwritten;
+- when Spark re-runs an epoch after a restart, the manifest already holds
+  it and the micro-batch does nothing, so no row is counted twice;
+- the streaming checkpoint (offsets and commits) makes sure every input
+  file is handed over at least once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from plover.sources.sinks import latest_version, new_version, publish, version_of, version_path
+
+COMMITS = "commits"
+
+
+class VersionedState:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def version(self) -> str | None:
+        path = latest_version(self.spark, self.root, COMMITS)
+        return version_of(path) if path else None
+
+    def table(self, name: str) -> DataFrame | None:
+        v = self.version()
+        return self.spark.read.parquet(version_path(self.root, name, v)) if v else None
+
+    def committed(self, epoch: int) -> bool:
+        commits = self.table(COMMITS)
+        return commits is not None and commits.where(commits.epoch == epoch).limit(1).count() > 0
+
+    def commit(self, epoch: int, tables: dict[str, DataFrame]) -> None:
+        v = new_version()
+        for name, df in tables.items():
+            publish(df, self.root, name, version=v)
+        previous = self.table(COMMITS)
+        mine = self.spark.createDataFrame([(int(epoch),)], "epoch bigint")
+        epochs = mine if previous is None else previous.unionByName(mine)
+        publish(epochs.coalesce(1), self.root, COMMITS, version=v)
