@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and the folder of delivered tables."""
+"""Shared fixtures: one local Spark session and the folders of delivered tables."""
 
 from __future__ import annotations
 
@@ -19,19 +19,29 @@ def sf001(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf0001(data_root) -> str:
+    return os.path.join(data_root, "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     return os.path.join(data_root, "odd")
 
 
 @pytest.fixture(scope="session")
-def spark():
-    scratch = tempfile.mkdtemp(prefix="plover-test-")
+def scratch() -> str:
+    return tempfile.mkdtemp(prefix="plover-test-", dir="/tmp")
+
+
+@pytest.fixture(scope="session")
+def spark(scratch):
     session = (
         SparkSession.builder.master("local[8]")
         .appName("plover-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.driver.memory", "8g")
