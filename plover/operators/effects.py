@@ -46,9 +46,16 @@ def effect_table(train: DataFrame, key: str, mu: float, shrinkage: float = 0.0,
 
 
 def attach_effect(rows: DataFrame, effects: DataFrame, key: str, name: str) -> DataFrame:
-    """Left-join one effect column onto rows; null keys match null keys, unseen values give 0."""
-    eff = effects.withColumnRenamed(key, "_eff_key")
-    joined = rows.join(eff, rows[key].eqNullSafe(eff["_eff_key"]), "left").drop("_eff_key")
+    """Left-join one effect column onto rows; null keys match null keys, unseen values give 0.
+
+    Keys that cannot be null join on plain equality, so the aggregate's
+    hash partitioning by key is reused and no extra shuffle is planned.
+    """
+    if not rows.schema[key].nullable or not effects.schema[key].nullable:
+        joined = rows.join(effects, key, "left")
+    else:
+        eff = effects.withColumnRenamed(key, "_eff_key")
+        joined = rows.join(eff, rows[key].eqNullSafe(eff["_eff_key"]), "left").drop("_eff_key")
     return joined.withColumn(name, F.coalesce(F.col(name), F.lit(0.0)))
 
 

@@ -1,9 +1,10 @@
 """Shared inputs of the rating and price jobs.
 
 The holdout split feeds almost every rating job, so it is computed once per
-session and input folder and kept as a reliable checkpoint in the shared
-checkpoint folder.  A checkpoint both cuts the lineage and survives the loss
-of the executors that computed it.
+session and input folder and written as a parquet table in the shared
+checkpoint folder.  The written table cuts the lineage, survives the loss of
+the executors that computed it, and, unlike an RDD checkpoint, lets later
+scans prune columns and push filters such as ``is_test`` into the reader.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import uuid
+
 from plover.operators.base_table import build_base_rows
 from plover.operators.splits import stratified_draw, warm_start_repair
 from plover.session import checkpoint_root
@@ -26,8 +29,9 @@ def _remember(spark: SparkSession, key: tuple, build) -> DataFrame:
     full_key = (spark.sparkContext.applicationId, *key)
     df = _memo.get(full_key)
     if df is None:
-        checkpoint_root(spark)
-        df = build().checkpoint(eager=True)
+        path = f"{checkpoint_root(spark).rstrip('/')}/tables/{key[0]}-{uuid.uuid4().hex}"
+        build().write.parquet(path)
+        df = spark.read.parquet(path)
         _memo[full_key] = df
     return df
 
