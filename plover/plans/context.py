@@ -64,8 +64,10 @@ def train_mean(spark: SparkSession, folder: str) -> float:
 
 
 def train_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout rows used for fitting (is_test false)."""
     return holdout(spark, folder).where(~F.col("is_test"))
 
 
 def test_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout rows used for scoring (is_test true)."""
     return holdout(spark, folder).where(F.col("is_test"))

@@ -25,6 +25,7 @@ SPLIT_P = 0.1
 
 
 def daily(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per series and day: the latest recording with a close."""
     return daily_prices(read_price_bars(spark, folder))
 
 
@@ -34,6 +35,7 @@ def features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_daily_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily price and volume per series, revisions and repeats resolved."""
     return daily(spark, folder)
 
 
@@ -45,29 +47,35 @@ def price_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_sma(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing 7, 14 and 21 row means of price for every daily row."""
     t = indicator_table(daily(spark, folder))
     return t.select("series_id", "day", "price", *[f"sma_{n}" for n in PERIODS])
 
 
 def price_ema(spark: SparkSession, folder: str) -> DataFrame:
+    """Exponential means of price over 7, 14 and 21 rows for every daily row."""
     t = indicator_table(daily(spark, folder))
     return t.select("series_id", "day", "price", *[f"ema_{n}" for n in PERIODS])
 
 
 def price_rsi(spark: SparkSession, folder: str) -> DataFrame:
+    """Relative strength index over 7, 14 and 21 rows for every daily row."""
     t = indicator_table(daily(spark, folder))
     return t.select("series_id", "day", "price", *[f"rsi_{n}" for n in PERIODS])
 
 
 def price_day_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Days since each series' first daily row."""
     return with_day_index(daily(spark, folder)).select("series_id", "day", "day_index")
 
 
 def lagged_price_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows whose predictors are known at the previous row's close."""
     return lagged_features(daily(spark, folder))
 
 
 def price_day_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series: span, missing days, longest gap, revised days and null closes."""
     bars = read_price_bars(spark, folder)
     return day_gaps(bars, daily_prices(bars))
 
@@ -92,4 +100,5 @@ def split_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeatable stratified 90/10 train and test flags of the feature rows, by day index quartile."""
     return split_rows(spark, folder).select("series_id", "day", "stratum", "is_test")

@@ -79,45 +79,55 @@ def _predict(spark: SparkSession, folder: str, keys: list[str], shrinkage=0.0) -
 
 
 def predict_global_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows predicted by the training mean."""
     train = train_rows(spark, folder)
     mu = train_mean(spark, folder)
     return test_rows(spark, folder).select(*SCORED, F.lit(mu).alias("prediction"))
 
 
 def effect_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows predicted by the training mean plus the user effect."""
     return _predict(spark, folder, ["user_id"])
 
 
 def effect_item(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows predicted by the training mean plus the item effect."""
     return _predict(spark, folder, ["item_id"])
 
 
 def effect_tag_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows predicted by the training mean plus the effect of the whole genre string."""
     return _predict(spark, folder, ["genres"])
 
 
 def effect_single_tag(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows expanded per genre, each predicted by the mean plus that genre's effect."""
     train = train_rows(spark, folder)
     return predict_single_tag(train, test_rows(spark, folder), train_mean(spark, folder))
 
 
 def effect_release_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows predicted by the training mean plus the release-year effect."""
     return _predict(spark, folder, ["release_year"])
 
 
 def effect_rating_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows predicted by the training mean plus the rating-year effect."""
     return _predict(spark, folder, ["rating_year"])
 
 
 def effects_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows predicted by the mean plus item, user, genre-string and both year effects."""
     return _predict(spark, folder, ["item_id", "user_id", "genres", "release_year", "rating_year"])
 
 
 def effects_item_user_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows predicted by the mean plus item, user and genre-string effects."""
     return _predict(spark, folder, ["item_id", "user_id", "genres"])
 
 
 def effects_item_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows predicted by the mean plus item and user effects."""
     return _predict(spark, folder, ["item_id", "user_id"])
 
 
@@ -137,6 +147,7 @@ def tune_shrinkage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def best_shrinkage(spark: SparkSession, folder: str) -> float:
+    """The shared lambda marked best by tune_shrinkage."""
     best = tune_shrinkage(spark, folder).where("is_best").select("lambda").first()
     return float(best[0]) if best else 0.0
 

@@ -31,6 +31,7 @@ def _train(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Smallest and largest user id, item id and rating among training rows."""
     t = _train(spark, folder)
     cols = ["user_id", "item_id", "rating"]
     aggs = []
@@ -71,6 +72,7 @@ def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def global_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and mean rating of all, training and test rows."""
     h = holdout(spark, folder)
     test = F.col("is_test")
     wide = h.agg(
@@ -87,6 +89,7 @@ def global_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ratings_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows per item and per user, plain and rounded half to even."""
     t = _train(spark, folder)
     per = []
     for key in ["item_id", "user_id"]:
@@ -111,10 +114,12 @@ def _item_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_rating_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and mean of training ratings per item, with its title."""
     return _item_stats(spark, folder).select("item_id", "title", "n_ratings", "mean_rating")
 
 
 def user_rating_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and mean of training ratings per user."""
     return _train(spark, folder).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating")
     )
@@ -136,18 +141,21 @@ def _rating_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def most_frequent_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """The most frequent training rating value or values, with their share."""
     c = _rating_counts(spark, folder)
     top = c.withColumn("_top", F.max("n").over(Window.partitionBy()))
     return top.where(F.col("n") == F.col("_top")).select("rating", "n", "share")
 
 
 def least_frequent_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """The least frequent occurring training rating value or values, with their share."""
     c = _rating_counts(spark, folder)
     low = c.withColumn("_low", F.min("n").over(Window.partitionBy()))
     return low.where(F.col("n") == F.col("_low")).select("rating", "n", "share")
 
 
 def rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, share and printed label of each training rating value."""
     c = _rating_counts(spark, folder)
     return c.select("rating", "n", "share", count_share_label(F.col("n"), F.col("share")).alias("label"))
 
@@ -157,6 +165,7 @@ def _item_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_count_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest and smallest ratings per item, items with ratings, and items rated once."""
     return _item_counts(spark, folder).agg(
         F.max("n").alias("max_ratings"),
         F.min("n").alias("min_ratings"),
@@ -166,6 +175,7 @@ def rating_count_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def items_rated_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Items with exactly one training rating, with that rating."""
     per_item = _train(spark, folder).groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("title", "user_id", "rating")).alias("row")
     )
@@ -202,6 +212,7 @@ def genre_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def least_rated_quartile(spark: SparkSession, folder: str) -> DataFrame:
+    """The lower quartile of ratings per item and the number of items at or below it."""
     counts = _item_counts(spark, folder)
     cutoff = counts.agg(F.percentile("n", 0.25)).first()[0]
     return counts.agg(
@@ -220,35 +231,43 @@ def _top_items(spark: SparkSession, folder: str, order: list, min_support: int |
 
 
 def most_rated_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten items with the most training ratings."""
     return _top_items(spark, folder, [F.desc("n_ratings"), F.asc("item_id")])
 
 
 def least_rated_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten items with the fewest training ratings."""
     return _top_items(spark, folder, [F.asc("n_ratings"), F.desc("item_id")])
 
 
 def best_rated_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten items with the highest mean training rating."""
     return _top_items(spark, folder, [F.desc("mean_rating"), F.asc("item_id")])
 
 
 def best_rated_supported(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best mean ratings among items with more than 30 ratings."""
     return _top_items(spark, folder, [F.desc("mean_rating"), F.asc("item_id")], MIN_SUPPORT)
 
 
 def worst_rated_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten items with the lowest mean training rating."""
     return _top_items(spark, folder, [F.asc("mean_rating"), F.desc("item_id")])
 
 
 def worst_rated_supported(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten worst mean ratings among items with more than 30 ratings."""
     return _top_items(spark, folder, [F.asc("mean_rating"), F.desc("item_id")], MIN_SUPPORT)
 
 
 def rating_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates of the first and last base rating and the days between them."""
     span = base_rows(spark, folder).agg(epoch_date(F.min("ts")).alias("first_date"), epoch_date(F.max("ts")).alias("last_date"))
     return span.select("first_date", "last_date", F.datediff("last_date", "first_date").cast("int").alias("n_days"))
 
 
 def ratings_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and mean of base ratings per rating year and per release year."""
     base = base_rows(spark, folder)
     tagged = base.select(
         "rating",
