@@ -43,7 +43,7 @@ def first_buckets(text: np.ndarray) -> np.ndarray:
 def byte_windows(size: int) -> Windows:
     if size < 16:
         raise ValueError("repeats shorter than 16 bytes are not supported")
-    return Windows(size, max(8, size // 3), to_bytes, first_buckets, 8)
+    return Windows(size, 2 * size // 3, to_bytes, first_buckets, 8)
 
 
 def repeated_spans(docs: DataFrame, size: int = MIN_BYTES) -> DataFrame:
