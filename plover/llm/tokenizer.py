@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 BLANK = "▁"
 DROPOUT = 0.1
 VARIANTS = 4
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000  # of each variant
 CACHED_LENGTH = 48
 # A word is letters, or other characters, after the blanks before it.
 WORDS = re.compile(f"{BLANK}*(?:[^\\W\\d_]+|(?:(?!{BLANK})[\\W\\d_])+)|{BLANK}+")
@@ -76,7 +76,7 @@ class Encoder:
         self.vocabulary, self.seed = vocabulary, seed
         self.skipped_below = int(dropout * (1 << 32))
         self.words = vocabulary.words
-        self.cache: dict[tuple[int, str] | str, array] = {}
+        self.caches: list[dict[str, array]] = [{} for _ in range(VARIANTS)]
 
     def merge(self, word: str, variant: int) -> array:
         """Token ids of one word."""
@@ -85,28 +85,27 @@ class Encoder:
         n = len(parts)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
         agenda = [
-            (ranks[pair], i, i + 1, 2) for i in range(n - 1) if (pair := word[i : i + 2]) in ranks
+            (ranks[pair], i, i + 1, pair) for i in range(n - 1) if (pair := word[i : i + 2]) in ranks
         ]
         heapify(agenda)
         skipped = self.skipped_below
-        key = xxhash.xxh64_intdigest(word.encode(), (self.seed * VARIANTS + variant) & 0xFFFFFFFFFFFFFFFF) if skipped else 0
+        key = xxhash.xxh32_intdigest(word.encode(), (self.seed * VARIANTS + variant) & 0xFFFFFFFF) if skipped else 0
         while agenda:
-            _, left, right, length = heappop(agenda)
-            if not parts[left] or not parts[right] or len(parts[left]) + len(parts[right]) != length:
+            _, left, right, pair = heappop(agenda)
+            if not parts[right] or parts[left] + parts[right] != pair:
                 continue  # one side has been merged meanwhile
-            if skipped:
-                draw = (key ^ (left * 0x9E3779B97F4A7C15 + length * 0xC2B2AE3D27D4EB4F)) * 0xD6E8FEB86659FD93
-                if (draw >> 32 ^ draw >> 16) & 0xFFFFFFFF < skipped:
-                    continue
-            parts[left] += parts[right]
+            # the candidate's place and length choose its draw
+            if skipped and (key ^ (left << 6) + len(pair)) * 0x9E3779B1 * (key | 1) >> 13 & 0xFFFFFFFF < skipped:
+                continue
+            parts[left] = pair
             parts[right] = ""
             after[left] = following = after[right]
             if following < n:
                 before[following] = left
-                if (rank := ranks.get(pair := parts[left] + parts[following])) is not None:
-                    heappush(agenda, (rank, left, following, len(pair)))
-            if (previous := before[left]) >= 0 and (rank := ranks.get(pair := parts[previous] + parts[left])) is not None:
-                heappush(agenda, (rank, previous, left, len(pair)))
+                if (rank := ranks.get(joined := pair + parts[following])) is not None:
+                    heappush(agenda, (rank, left, following, joined))
+            if (previous := before[left]) >= 0 and (rank := ranks.get(joined := parts[previous] + pair)) is not None:
+                heappush(agenda, (rank, previous, left, joined))
         found = array("i")
         for part in parts:
             if part:
@@ -120,20 +119,21 @@ class Encoder:
         out = array("i")
         if not text:
             return out
+        variant = variant if self.skipped_below else 0
+        cache = self.caches[variant]
         # the blank sign itself may occur in a text: it is written as bytes, to tell it from a blank
         for number, plain in enumerate(text.split(BLANK)):
             if number:
                 out.extend(self.vocabulary.byte_ids[b] for b in BLANK.encode())
             plain = plain.replace(" ", BLANK)
             for word in self.words.findall(plain if number else BLANK + plain):
-                key = (variant, word) if self.skipped_below else word
-                ids = self.cache.get(key)
+                ids = cache.get(word)
                 if ids is None:
                     ids = self.merge(word, variant)
                     if len(word) <= CACHED_LENGTH:
-                        if len(self.cache) >= CACHED_WORDS:
-                            self.cache.clear()
-                        self.cache[key] = ids
+                        if len(cache) >= CACHED_WORDS:
+                            cache.clear()
+                        cache[word] = ids
                 out += ids
         return out
 
