@@ -25,14 +25,18 @@ SPLIT_P = 0.1
 _memo: dict[tuple, DataFrame] = {}
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared checkpoint folder and return it as read back."""
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _remember(spark: SparkSession, key: tuple, build) -> DataFrame:
     full_key = (spark.sparkContext.applicationId, *key)
     df = _memo.get(full_key)
     if df is None:
-        path = f"{checkpoint_root(spark).rstrip('/')}/tables/{key[0]}-{uuid.uuid4().hex}"
-        build().write.parquet(path)
-        df = spark.read.parquet(path)
-        _memo[full_key] = df
+        df = _memo[full_key] = stage(build(), key[0])
     return df
 
 

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from plover.operators.factorization import cross_validate, estimator, factor_table, recommend, score_pairs
+from plover.operators import als
+from plover.plans.context import stage
+from plover.operators.factorization import cross_validate, recommend, score_pairs, train_factors
 from plover.operators.genres import with_genre_indicators
 from plover.plans import ingest, price_models, rating_profile
 from plover.plans.context import base_rows
@@ -101,24 +104,29 @@ def test_floor_then_average(spark):
     assert tuple(out[0]) == (0.01, 0.0, 0.005, 2.0)
 
 
-def test_factorization_on_small_ratings(spark):
+@pytest.mark.parametrize("part_ratings", [5, 100_000])
+def test_factorization_on_small_ratings(spark, monkeypatch, part_ratings):
+    """With every rater's ratings cut into parts that are summed up, and whole."""
+    monkeypatch.setattr(als, "PART_RATINGS", part_ratings)
     rng = np.random.default_rng(3)
     users, items = rng.normal(size=(30, 2)), rng.normal(size=(12, 2))
     rows = [(u, i, float(users[u] @ items[i] + 3.0), u, i, (u + 3 * i) % 10) for u in range(30) for i in range(12) if (u + i) % 3 != 0]
     df = spark.createDataFrame(rows, "user_id long, item_id long, rating double, user_index int, item_index int, fold int").persist()
-    scores = cross_validate(df, ranks=[2, 4], penalties=[0.01, 0.1], max_iter=5, parallelism=2)
+    scores = cross_validate(df, stage, 3.0, ranks=[2, 4], penalties=[0.01, 0.1], num_folds=3, iterations=1)
     assert len(scores) == 4 and all(np.isfinite(s) for _, _, s in scores)
-    model = estimator(4, 0.01, 10, cold_start="nan").fit(df)
-    ids_u = df.select("user_id", "user_index").distinct()
-    ids_i = df.select("item_id", "item_index").distinct()
-    factors = factor_table(model, ids_u, ids_i).persist()
+    factors = train_factors(df, stage, 3.0, 4, 0.001, iterations=3).persist()
     pairs = spark.createDataFrame([(0, 0, 0.0), (5, 7, 0.0), (99, 1, 0.0)], "user_id long, item_id long, rating double")
     scored = {(r.user_id, r.item_id): r.prediction for r in score_pairs(pairs, factors, 42.0).collect()}
     f = {(r.entity, r.id): np.array(r.factors, dtype=float) for r in factors.collect()}
     assert abs(scored[(0, 0)] - f[("user", 0)] @ f[("item", 0)]) < 1e-9
     assert scored[(99, 1)] == 42.0
+    # items are solved last, so each is the ridge solution for the users' factors
+    for i in range(12):
+        mine = [(f[("user", u)], r) for u, j, r, *_ in rows if j == i]
+        y, r, x = np.array([v for v, _ in mine]), np.array([r for _, r in mine]), f[("item", i)]
+        assert abs(((r - y @ x) @ y - 0.001 * len(r) * x)[1:]).max() < 1e-3
     rated = df.select("user_id", "item_id")
-    recs = recommend(model, factors, rated, ids_u, ids_i, k=3).collect()
+    recs = recommend(factors, rated, k=3).collect()
     seen = {(r.user_id, r.item_id) for r in rated.collect()}
     assert all((r.user_id, r.item_id) not in seen for r in recs)
     per_user = {}
