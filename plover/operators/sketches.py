@@ -1,8 +1,8 @@
 """Approximate per-key statistics with stated error bounds.
 
-- Distinct raters per item: HyperLogLog++ (``approx_count_distinct``) with a
-  1 % relative standard deviation, so the stated 5 % bound is five standard
-  deviations wide.  Sketches merge map-side; no user list is ever gathered.
+- Distinct raters per item: HyperLogLog sketches of 2^14 registers, under 1 %
+  relative standard deviation, which count small sets exactly or nearly so.
+  Sketches merge map-side; no user list is ever gathered.
 - Rating quartiles per item: the Greenwald-Khanna summary behind
   ``percentile_approx``; with accuracy A the rank error is at most n / A, and
   the returned values are values that occur in the data.
@@ -17,13 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DISTINCT_RSD = 0.01
+DISTINCT_LOG_REGISTERS = 14
 QUANTILE_ACCURACY = 10_000
 QUARTILES = [0.25, 0.5, 0.75]
 
 
-def distinct_per_key(df: DataFrame, key: str, value: str, out: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias(out))
+def distinct_per_key(df: DataFrame, key: str, value: str, out: str, log_registers: int = DISTINCT_LOG_REGISTERS) -> DataFrame:
+    return df.groupBy(key).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, log_registers)).alias(out))
 
 
 def quartiles_per_key(df: DataFrame, key: str, value: str, min_rows: int, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -199,7 +199,7 @@ def rating_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 def rmse_by_model(spark: SparkSession, folder: str) -> DataFrame:
     """RMSE of several prediction columns side by side on the same test rows.
 
-    A null prediction makes its model's RMSE null rather than being skipped.
+    A null prediction is an error, not skipped.
     """
     preds = {
         "global_mean": predict_global_mean,
@@ -222,7 +222,9 @@ def rmse_by_model(spark: SparkSession, folder: str) -> DataFrame:
     long = totals.selectExpr("n", f"stack({len(preds)}, {stack}) as (model, rmse, filled)")
     return long.select(
         "model",
-        F.when(F.col("filled") == F.col("n"), F.col("rmse")).alias("rmse"),
+        F.when(F.col("filled") == F.col("n"), F.col("rmse"))
+        .otherwise(F.raise_error(F.concat(F.lit("null predictions of model "), "model")).cast("double"))
+        .alias("rmse"),
         "n",
-        (F.col("rmse") < F.lit(RMSE_GOAL)) & (F.col("filled") == F.col("n")),
+        F.col("rmse") < F.lit(RMSE_GOAL),
     ).toDF("model", "rmse", "n", "meets_goal")

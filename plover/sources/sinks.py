@@ -17,7 +17,8 @@ VERSION_PREFIX = "version="
 
 
 def new_version() -> str:
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
+    seconds, rest = divmod(time.time_ns(), 1_000_000_000)
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}{rest:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet", version: str | None = None) -> str:

@@ -52,12 +52,19 @@ def run_available(stream: DataFrame, fold, checkpoint: str, name: str) -> None:
 
 
 def file_stream(spark: SparkSession, source: tuple[str, str], schema: str, max_files: int | None = None) -> DataFrame:
-    """Stream of the parquet files in folder source[0] whose names match the glob source[1]."""
+    """Stream of the parquet files in folder source[0] whose names match the glob source[1].
+
+    Where source[1] names a table kept as a folder of part files, all of these are read.
+    """
     folder, pattern = source
-    reader = spark.readStream.schema(schema).option("latestFirst", "false").option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, pattern)
+    store = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.exists(table) and store.getFileStatus(table).isDirectory():
+        return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
+    return reader.option("pathGlobFilter", pattern).parquet(folder)
 
 
 # Ratings -> per-item count and mean over base rows.
