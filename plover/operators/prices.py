@@ -9,8 +9,8 @@ per calendar day, so a per-series group is bounded by the length of its
 history (a few thousand rows), whatever the size of the table; the table
 is spread over tasks by series.  Simple moving averages and the day index
 are window functions.  Exponential averages and RSI are recursions that no
-window frame can express, so they are computed per series by a small NumPy
-loop inside ``applyInPandas``.
+window frame can express, so pandas computes them per series inside
+``applyInPandas``.
 """
 
 from __future__ import annotations
@@ -56,37 +56,28 @@ def with_sma(df: DataFrame, periods=PERIODS) -> DataFrame:
     return df
 
 
+def smoothed(seed: float, later: np.ndarray, alpha: float) -> np.ndarray:
+    """seed, then alpha * value + (1 - alpha) * previous for each later value."""
+    return pd.Series(np.concatenate([[seed], later])).ewm(alpha=alpha, adjust=False).mean().to_numpy()
+
+
 def ema_values(x: np.ndarray, n: int, alpha: float) -> np.ndarray:
     """Recursive exponential mean seeded at row n with the mean of the first n values."""
     out = np.full(len(x), np.nan)
-    if len(x) < n:
-        return out
-    e = float(np.mean(x[:n]))
-    out[n - 1] = e
-    keep = 1.0 - alpha
-    for i in range(n, len(x)):
-        e = alpha * x[i] + keep * e
-        out[i] = e
+    if len(x) >= n:
+        out[n - 1 :] = smoothed(x[:n].mean(), x[n:], alpha)
     return out
 
 
 def rsi_values(x: np.ndarray, n: int) -> np.ndarray:
     """RSI with smoothed gains and losses (Wilder smoothing, a = 1/n), in [0, 100]."""
     out = np.full(len(x), np.nan)
-    if len(x) <= n:
-        return out
-    move = np.diff(x)
-    up = np.maximum(move, 0.0)
-    down = np.maximum(-move, 0.0)
-    u = float(np.mean(up[:n]))
-    d = float(np.mean(down[:n]))
-    keep = 1.0 - 1.0 / n
-    for i in range(n, len(x)):
-        if i > n:
-            u = up[i - 1] / n + keep * u
-            d = down[i - 1] / n + keep * d
-        total = u + d
-        out[i] = 100.0 * u / total if total > 0 else np.nan
+    if len(x) > n:
+        move = np.diff(x)
+        up, down = np.maximum(move, 0.0), np.maximum(-move, 0.0)
+        u = smoothed(up[:n].mean(), up[n:], 1.0 / n)
+        total = u + smoothed(down[:n].mean(), down[n:], 1.0 / n)
+        out[n:] = np.divide(100.0 * u, total, out=np.full(len(u), np.nan), where=total > 0)
     return out
 
 

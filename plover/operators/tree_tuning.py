@@ -1,0 +1,150 @@
+"""Cross-validation of tree ensembles over a whole grid of settings.
+
+A grid of a few dozen settings over ten folds means hundreds of fits.  Each
+fit runs as one Spark task over the same binned training rows, which are
+broadcast.  The rows that settings are compared on are therefore bounded:
+all training rows up to ``TUNING_ROWS``, and that many drawn by hash beyond it.
+The chosen setting is fitted on every training row by MLlib.
+
+Trees grow level by level from histograms of the binned predictors.  Boosted
+models that differ only in their number of trees share one fit.
+"""
+
+from __future__ import annotations
+
+import sys
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from plover.session import ship_by_value
+
+TUNING_ROWS = 200_000
+BINS = 64
+FOREST_TREES = 20
+FOREST_DEPTH = 8
+BOOSTED_SAMPLE = 0.5
+
+
+@dataclass(frozen=True)
+class BoostedSetting:
+    depth: int
+    trees: int
+    learning_rate: float
+    min_leaf: int
+
+
+@dataclass(frozen=True)
+class ForestSetting:
+    features_per_split: int
+
+
+@dataclass
+class BinnedRows:
+    bins: np.ndarray  # rows x predictors, uint8
+    label: np.ndarray
+    fold: np.ndarray
+
+
+def bin_rows(train: DataFrame, predictors: list[str], label: str, fold_col: str) -> BinnedRows:
+    """Training rows with every predictor cut at its quantiles."""
+    rows = train.select(*[F.col(c).cast("double") for c in predictors], F.col(label).cast("double").alias("_label"), F.col(fold_col).alias("_fold"))
+    table = rows.orderBy(F.xxhash64(*rows.columns)).limit(TUNING_ROWS).toPandas()
+    values = table[predictors].to_numpy(float)
+    bins = np.zeros(values.shape, np.uint8)
+    for i in range(len(predictors)):
+        cuts = np.unique(np.quantile(values[:, i], np.linspace(0, 1, BINS + 1)[1:-1])) if len(values) else []
+        bins[:, i] = np.searchsorted(cuts, values[:, i])
+    return BinnedRows(bins, table["_label"].to_numpy(float), table["_fold"].to_numpy(int))
+
+
+def tree_values(bins, target, used, depth, min_leaf=1, features_per_split=None, rng=None) -> np.ndarray:
+    """Grow one regression tree on the rows numbered in ``used``; return its value for every row."""
+    p = bins.shape[1]
+    node = np.zeros(len(bins), np.int64)
+    own, weight = bins[used], np.repeat(target[used], p)
+    for level in range(depth):
+        nodes = 1 << level
+        cell = ((node[used, None] * p + np.arange(p)) * BINS + own).ravel()
+        n = np.bincount(cell, minlength=nodes * p * BINS).reshape(nodes, p, BINS).cumsum(2)
+        s = np.bincount(cell, weights=weight, minlength=nodes * p * BINS).reshape(nodes, p, BINS).cumsum(2)
+        n_right, s_right = n[:, :, -1:] - n, s[:, :, -1:] - s
+        gain = s * s / np.maximum(n, 1) + s_right * s_right / np.maximum(n_right, 1)
+        gain[(n < min_leaf) | (n_right < min_leaf)] = -np.inf
+        if features_per_split is not None and features_per_split < p:
+            order = rng.random((nodes, p)).argsort(1)
+            np.put_along_axis(gain, order[:, features_per_split:, None], -np.inf, 1)
+        gain = gain.reshape(nodes, -1)
+        best = gain.argmax(1)
+        feature, cut = np.divmod(best, BINS)
+        cut[np.isneginf(gain[np.arange(nodes), best])] = BINS  # no allowed cut: all rows go left
+        node = 2 * node + (bins[np.arange(len(bins)), feature[node]] > cut[node])
+    size = np.bincount(node[used], minlength=1 << depth)
+    total = np.bincount(node[used], weights=target[used], minlength=1 << depth)
+    # a leaf that only unused rows reach takes the mean of the used ones
+    return np.where(size > 0, total / np.maximum(size, 1), target[used].mean())[node]
+
+
+def _rmse(predicted: np.ndarray, actual: np.ndarray) -> float:
+    return float(np.sqrt(np.mean((predicted - actual) ** 2)))
+
+
+def boosted_errors(rows: BinnedRows, fold: int, like: BoostedSetting, tree_counts: list[int]) -> list[float]:
+    """Held-out RMSE after each of the given numbers of trees; the first tree counts in full."""
+    held, train = rows.fold == fold, np.flatnonzero(rows.fold != fold)
+    rng = np.random.default_rng(fold)
+    predicted, errors = np.zeros(len(rows.label)), {}
+    for tree in range(1, max(tree_counts) + 1):
+        used = train[rng.random(len(train)) < BOOSTED_SAMPLE]
+        used = used if len(used) else train
+        value = tree_values(rows.bins, rows.label - predicted, used, like.depth, like.min_leaf)
+        predicted += value if tree == 1 else like.learning_rate * value
+        if tree in tree_counts:
+            errors[tree] = _rmse(predicted[held], rows.label[held])
+    return [errors[t] for t in tree_counts]
+
+
+def forest_error(rows: BinnedRows, fold: int, setting: ForestSetting) -> float:
+    """Held-out RMSE of a forest of trees on rows drawn with replacement."""
+    held, train = rows.fold == fold, np.flatnonzero(rows.fold != fold)
+    rng = np.random.default_rng(fold)
+    total = np.zeros(len(rows.label))
+    for _ in range(FOREST_TREES):
+        used = rng.choice(train, len(train))
+        total += tree_values(rows.bins, rows.label, used, FOREST_DEPTH, 1, setting.features_per_split, rng)
+    return _rmse(total[held] / FOREST_TREES, rows.label[held])
+
+
+def cross_validate_trees(
+    train: DataFrame, predictors: list[str], label: str, fold_col: str, settings: list[BoostedSetting | ForestSetting]
+) -> list[float]:
+    """Mean held-out RMSE of every setting, in the order given."""
+    ship_by_value(sys.modules[__name__])
+    spark = train.sparkSession
+    rows = bin_rows(train, predictors, label, fold_col)
+    folds = [int(k) for k in np.unique(rows.fold) if (rows.fold != k).any()]
+    shared: dict[tuple, list[int]] = {}
+    for i, s in enumerate(settings):
+        key = (s.depth, s.learning_rate, s.min_leaf) if isinstance(s, BoostedSetting) else (s.features_per_split,)
+        shared.setdefault(key, []).append(i)
+    fits = [(group, k) for group in shared.values() for k in folds]
+    sent = spark.sparkContext.broadcast((rows.bins, rows.label, rows.fold))
+
+    def run(batches):
+        data = BinnedRows(*sent.value)
+        for batch in batches:
+            for number in batch["id"]:
+                group, k = fits[number]
+                first = settings[group[0]]
+                if isinstance(first, BoostedSetting):
+                    errors = boosted_errors(data, k, first, [settings[i].trees for i in group])
+                else:
+                    errors = [forest_error(data, k, first)]
+                yield pd.DataFrame({"setting": group, "rmse": errors})
+
+    scored = spark.range(0, len(fits), 1, len(fits)).mapInPandas(run, "setting int, rmse double")
+    means = {r["setting"]: r["rmse"] for r in scored.groupBy("setting").agg(F.avg("rmse").alias("rmse")).collect()}
+    return [means[i] for i in range(len(settings))]

@@ -17,7 +17,7 @@ import uuid
 from plover.operators.base_table import build_base_rows
 from plover.operators.splits import stratified_draw, warm_start_repair
 from plover.session import checkpoint_root
-from plover.sources.tables import read_films, read_ratings
+from plover.sources.tables import read_films, read_ratings, table_stamp
 
 SPLIT_SEED = 1
 SPLIT_P = 0.1
@@ -33,7 +33,8 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 
 def _remember(spark: SparkSession, key: tuple, build) -> DataFrame:
-    full_key = (spark.sparkContext.applicationId, *key)
+    """The stored table of key = (name, input folder, ...); built anew when the input files change."""
+    full_key = (spark.sparkContext.applicationId, *key, table_stamp(spark, key[1]))
     df = _memo.get(full_key)
     if df is None:
         df = _memo[full_key] = stage(build(), key[0])
@@ -60,7 +61,7 @@ _means: dict[tuple, float] = {}
 
 def train_mean(spark: SparkSession, folder: str) -> float:
     """mu: the mean training rating, computed once per session and folder."""
-    key = (spark.sparkContext.applicationId, folder)
+    key = (spark.sparkContext.applicationId, folder, table_stamp(spark, folder))
     if key not in _means:
         value = train_rows(spark, folder).agg(F.avg("rating")).first()[0]
         _means[key] = float(value) if value is not None else 0.0

@@ -39,6 +39,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def table_stamp(spark: SparkSession, folder: str, *names: str) -> tuple:
+    """Names, sizes and times of the files behind these tables (all where none are named).
+
+    Results kept for a later call carry it in their key, so changed tables give new results.
+    """
+    files = []
+    for name in names or SCHEMAS:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if store.exists(path):
+            files += [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in store.listStatus(path)]
+    return tuple(sorted(files))
+
+
 def read_films(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, FILMS)
 

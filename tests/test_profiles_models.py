@@ -91,8 +91,9 @@ def test_price_models(spark, sf001):
     best = price_models.best_model(spark, sf001).collect()
     assert {r.model for r in best} == {m for m, r in metrics.items() if r.rmse == min(x.rmse for x in metrics.values())}
     cv = price_models.grid_search_cv(spark, sf001).collect()
-    for model in ("lm", "glmnet", "gbm", "rf"):
+    for model, settings in (("lm", 1), ("glmnet", 10_000), ("gbm", 54), ("rf", 10)):
         mine = [r for r in cv if r.model == model]
+        assert len({r.setting for r in mine}) == len(mine) == settings
         assert sum(r.is_best for r in mine) == 1
         assert [r for r in mine if r.is_best][0].cv_rmse == min(r.cv_rmse for r in mine)
 
