@@ -1,9 +1,9 @@
 """Publishing result tables.
 
-A table is published by writing a new version folder under
-``<root>/<name>/`` and never by deleting an older one: a re-run writes a new
-version and readers take the newest, so a failed write never leaves a reader
-with a half-replaced table.  Version names sort by time.
+A table is published by writing a new folder ``<root>/<name>.<version>`` and
+never by deleting an older one: readers take the newest, so a failed write never
+leaves a reader with a half-replaced table.  Each folder is a whole table that any
+parquet reader can read by itself.  Version names sort by time.
 """
 
 from __future__ import annotations
@@ -13,8 +13,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-VERSION_PREFIX = "version="
-
 
 def new_version() -> str:
     seconds, rest = divmod(time.time_ns(), 1_000_000_000)
@@ -26,7 +24,7 @@ def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet", version:
 
     Tables written together (a table and its manifest) may share one version name.
     """
-    path = f"{root.rstrip('/')}/{name}/{VERSION_PREFIX}{version or new_version()}"
+    path = version_path(root, name, version or new_version())
     df.write.format(fmt).mode("errorifexists").save(path)
     return path
 
@@ -42,8 +40,8 @@ def _child_dirs(spark: SparkSession, path: str) -> list[str]:
 
 def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Path of the newest complete version of a table, or None."""
-    base = f"{root.rstrip('/')}/{name}"
-    versions = sorted(d for d in _child_dirs(spark, base) if d.startswith(VERSION_PREFIX))
+    base = root.rstrip("/")
+    versions = sorted(d for d in _child_dirs(spark, base) if d.rpartition(".")[0] == name)
     jvm = spark.sparkContext._jvm
     for v in reversed(versions):
         done = jvm.org.apache.hadoop.fs.Path(f"{base}/{v}/_SUCCESS")
@@ -59,11 +57,11 @@ def read_latest(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
 
 def version_of(path: str) -> str:
     """The version name of a path returned by publish or latest_version."""
-    return path.rstrip("/").rsplit("/", 1)[-1].removeprefix(VERSION_PREFIX)
+    return path.rstrip("/").rsplit("/", 1)[-1].rpartition(".")[2]
 
 
 def version_path(root: str, name: str, version: str) -> str:
-    return f"{root.rstrip('/')}/{name}/{VERSION_PREFIX}{version}"
+    return f"{root.rstrip('/')}/{name}.{version}"
 
 
 def publish_and_read(df: DataFrame, root: str, name: str) -> DataFrame:
