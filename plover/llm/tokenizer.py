@@ -24,10 +24,14 @@ from pyspark.sql import functions as F
 BLANK = "▁"
 DROPOUT = 0.1
 VARIANTS = 4
-CACHED_WORDS = 100_000  # of each variant
+CACHED_WORDS = 200_000  # of each variant
 CACHED_LENGTH = 48
+SHORT_WORD = 64
+DONE = float("inf")  # rank of a pair that is no piece or was skipped
+# Superscripts, subscripts and fractions are no letters, though \w holds them.
+SIGNS = "\u00b2\u00b3\u00b9\u00bc-\u00be\u2070-\u209f\u2150-\u218f"
 # A word is letters, or other characters, after the blanks before it.
-WORDS = re.compile(f"{BLANK}*(?:[^\\W\\d_]+|(?:(?!{BLANK})[\\W\\d_])+)|{BLANK}+")
+WORDS = re.compile(f"{BLANK}*(?:[^\\W\\d_{SIGNS}]+|(?:(?!{BLANK})[\\W\\d_{SIGNS}])+)|{BLANK}+")
 # Used instead where the vocabulary joins letters with other characters.
 SPACED = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
@@ -80,22 +84,48 @@ class Encoder:
 
     def merge(self, word: str, variant: int) -> array:
         """Token ids of one word."""
-        ranks, ids = self.vocabulary.ranks, self.vocabulary.ids
+        draw = xxhash.xxh32_intdigest(word.encode("utf-8", "surrogatepass"), (self.seed * VARIANTS + variant) & 0xFFFFFFFF)
+        parts = self.merge_short(word, draw) if len(word) <= SHORT_WORD else self.merge_long(word, draw)
+        ids, found = self.vocabulary.ids, array("i")
+        for part in parts:
+            if (i := ids.get(part)) is not None:
+                found.append(i)
+            else:
+                found.extend(self.vocabulary.byte_ids[b] for b in part.encode("utf-8", "surrogatepass"))
+        return found
+
+    def merge_short(self, word: str, draw: int) -> list[str]:
+        """The pieces of a word; the agenda is a plain list, which is fastest for few candidates."""
+        rank, skipped = self.vocabulary.ranks.get, self.skipped_below
+        parts = list(word)
+        agenda = [rank(left + right, DONE) for left, right in zip(parts, parts[1:])]
+        while agenda and (best := min(agenda)) != DONE:
+            i = agenda.index(best)
+            # each candidate takes the next draw of the word's own series
+            if skipped and (draw := draw * 0x915F77F5 + 1 & 0xFFFFFFFF) < skipped:
+                agenda[i] = DONE
+                continue
+            parts[i] = joined = parts[i] + parts[i + 1]
+            del parts[i + 1], agenda[i]
+            if i < len(agenda):
+                agenda[i] = rank(joined + parts[i + 1], DONE)
+            if i:
+                agenda[i - 1] = rank(parts[i - 1] + joined, DONE)
+        return parts
+
+    def merge_long(self, word: str, draw: int) -> list[str]:
+        """The same pieces as ``merge_short`` gives, with a heap as agenda, for words of any length."""
+        ranks, skipped = self.vocabulary.ranks, self.skipped_below
         parts = list(word)
         n = len(parts)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        agenda = [
-            (ranks[pair], i, i + 1, pair) for i in range(n - 1) if (pair := word[i : i + 2]) in ranks
-        ]
+        agenda = [(ranks[pair], i, i + 1, pair) for i in range(n - 1) if (pair := word[i : i + 2]) in ranks]
         heapify(agenda)
-        skipped = self.skipped_below
-        key = xxhash.xxh32_intdigest(word.encode(), (self.seed * VARIANTS + variant) & 0xFFFFFFFF) if skipped else 0
         while agenda:
             _, left, right, pair = heappop(agenda)
             if not parts[right] or parts[left] + parts[right] != pair:
                 continue  # one side has been merged meanwhile
-            # the candidate's place and length choose its draw
-            if skipped and (key ^ (left << 6) + len(pair)) * 0x9E3779B1 * (key | 1) >> 13 & 0xFFFFFFFF < skipped:
+            if skipped and (draw := draw * 0x915F77F5 + 1 & 0xFFFFFFFF) < skipped:
                 continue
             parts[left] = pair
             parts[right] = ""
@@ -106,14 +136,7 @@ class Encoder:
                     heappush(agenda, (rank, left, following, joined))
             if (previous := before[left]) >= 0 and (rank := ranks.get(joined := parts[previous] + pair)) is not None:
                 heappush(agenda, (rank, previous, left, joined))
-        found = array("i")
-        for part in parts:
-            if part:
-                if (i := ids.get(part)) is not None:
-                    found.append(i)
-                else:
-                    found.extend(self.vocabulary.byte_ids[b] for b in part.encode("utf-8", "surrogatepass"))
-        return found
+        return [part for part in parts if part]
 
     def encode(self, text: str, variant: int = 0) -> array:
         out = array("i")

@@ -121,6 +121,13 @@ def test_dropout_varies_with_the_seed_only(vocabulary):
     assert len(one) > len(Encoder(vocabulary, 0.0).encode(text))
 
 
+@pytest.mark.parametrize("dropout", [0.0, 0.1, 0.5])
+def test_short_and_long_words_merge_alike(vocabulary, dropout):
+    encoder = Encoder(vocabulary, dropout)
+    for draw, word in enumerate(["▁", "▁aaaaaaaa", "▁international", "##########", "▁strengthening", "▁日本語テキスト", "m²."] * 20):
+        assert encoder.merge_short(word, draw * 7919) == encoder.merge_long(word, draw * 7919)
+
+
 def test_languages(spark):
     """Held-out sentences of made-up languages, and texts without letters."""
     rng = np.random.default_rng(3)
