@@ -1,18 +1,16 @@
 """A rating table kept up to date by merging delivery batches.
 
-The store lives in one folder and holds versioned tables (see
-``plover.sources.sinks``):
+The store is a versioned state (see ``plover.sources.state``) of these tables:
 
 - ``merged``: the current rating rows with their merge keys;
-- ``batches``: the batch ids merged so far, written after ``merged`` under
-  the same version name, so a version counts only once its manifest exists;
-- ``quarantine_lines`` and ``quarantine_rows``: rejected lines and rejected
-  rows of the seed table, with the reason.
-
-A merge reads the newest complete version, folds new rows into it and
-writes a new version; nothing is deleted or overwritten, so a job killed
-at any point leaves the last complete version in place, and a restart
-picks up the batches that are not yet in the manifest.
+- ``batches``: what was merged so far, as batch id, line count and a hash of
+  the lines, so that a batch is skipped only if it holds nothing new;
+- ``seed``: row count and hash of the rating table that was merged last;
+- ``quarantine_lines``: every rejected line with the reason;
+- ``quarantine_rows``: rejected rows of the rating table with the reason.
+
+Merging is an upsert that gives the same result when repeated.  Rows that
+disappear from the rating table or from a batch stay merged.
 """
 
 from __future__ import annotations
@@ -20,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plover.functions.lines import parse_rating_line
 from plover.operators.ingest import (
     MERGED_COLUMNS,
     RATING_COLUMNS,
@@ -30,64 +29,73 @@ from plover.operators.ingest import (
     parse_lines,
     table_row_reason,
 )
-from plover.sources.sinks import latest_version, new_version, publish, version_of, version_path
+from plover.sources.state import VersionedState
 
 MERGED = "merged"
 BATCHES = "batches"
+SEED = "seed"
 QUARANTINE_LINES = "quarantine_lines"
 QUARANTINE_ROWS = "quarantine_rows"
 
+EMPTY = {
+    MERGED: "user_id bigint, item_id bigint, rating double, ts bigint, source int, batch_id bigint, line_no bigint",
+    BATCHES: "batch_id bigint, n_lines bigint, content bigint",
+    SEED: "n_rows bigint, content bigint",
+    QUARANTINE_LINES: "batch_id bigint, line_no bigint, line string, reason string",
+    QUARANTINE_ROWS: "user_id bigint, item_id bigint, rating double, ts bigint, reason string",
+}
+
 
 class RatingStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def current_version(self) -> str | None:
-        path = latest_version(self.spark, self.root, BATCHES)
-        return version_of(path) if path else None
-
-    def merged(self) -> DataFrame | None:
-        v = self.current_version()
-        return self.spark.read.parquet(version_path(self.root, MERGED, v)) if v else None
+        self.state = VersionedState(spark, root)
 
-    def merged_batches(self) -> DataFrame | None:
-        v = self.current_version()
-        return self.spark.read.parquet(version_path(self.root, BATCHES, v)) if v else None
+    def table(self, name: str) -> DataFrame:
+        """One table of the store, empty before the first merge."""
+        found = self.state.table(name)
+        return self.spark.createDataFrame([], EMPTY[name]) if found is None else found
 
-    def ratings(self) -> DataFrame | None:
+    def ratings(self) -> DataFrame:
         """The current rating table: (user_id, item_id, rating, ts)."""
-        m = self.merged()
-        return m.select(*RATING_COLUMNS) if m is not None else None
-
-    def seed(self, ratings: DataFrame) -> None:
-        """Start the store from an existing rating table; invalid rows go to quarantine."""
-        if self.current_version() is not None:
-            return
+        return self.table(MERGED).select(*RATING_COLUMNS)
+
+    def merge_table(self, ratings: DataFrame) -> bool:
+        """Merge an existing rating table; False when it is the one merged last."""
+        ratings = ratings.select(*RATING_COLUMNS)
+        seed = ratings.agg(F.count(F.lit(1)).alias("n_rows"), F.bit_xor(F.xxhash64(*RATING_COLUMNS)).alias("content"))
+        seed = self.spark.createDataFrame(seed.collect(), EMPTY[SEED])  # one row
+        if self.table(SEED).collect() == seed.collect():
+            return False
         checked = table_row_reason(ratings)
-        publish(checked.where(F.col("reason").isNotNull()), self.root, QUARANTINE_ROWS)
-        good = as_merge_rows(checked.where(F.col("reason").isNull()), SOURCE_TABLE)
-        self._commit(merge_latest(good), self.spark.createDataFrame([], "batch_id bigint"))
+        self._commit(
+            as_merge_rows(checked.where(F.col("reason").isNull()), SOURCE_TABLE),
+            {SEED: seed, QUARANTINE_ROWS: checked.where(F.col("reason").isNotNull())},
+        )
+        return True
 
     def merge_lines(self, lines: DataFrame) -> bool:
-        """Merge every delivered line of batches not yet merged; False when there was nothing new."""
-        done = self.merged_batches()
-        fresh = lines if done is None else lines.join(done, "batch_id", "left_anti")
-        new_ids = fresh.select("batch_id").distinct()
-        # One row per delivery batch: a small list, checked on the driver.
-        if new_ids.limit(1).count() == 0:
+        """Merge the batches that hold lines not merged before; False when there are none."""
+        merged = self.table(BATCHES)
+        found = lines.groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("n_lines"), F.bit_xor(F.xxhash64("line_no", "line")).alias("content")
+        )
+        known = found.join(merged, found.columns, "left_semi").select("batch_id")
+        fresh = lines.join(known, "batch_id", "left_anti")
+        if fresh.isEmpty():
             return False
-        parsed = parse_lines(fresh)
-        publish(parsed.where(F.col("reason").isNotNull()).join(fresh.select("batch_id", "line_no", "line"), ["batch_id", "line_no"]),
-                self.root, QUARANTINE_LINES)
-        good = as_merge_rows(parsed.where(F.col("reason").isNull()), SOURCE_LINE)
-        current = self.merged()
-        rows = good if current is None else current.select(*MERGED_COLUMNS).unionByName(good)
-        all_ids = new_ids if done is None else done.unionByName(new_ids).distinct()
-        self._commit(merge_latest(rows), all_ids)
+        parsed = fresh.select("batch_id", "line_no", "line", parse_rating_line(F.col("line"))["reason"].alias("reason"))
+        bad = parsed.where(F.col("reason").isNotNull())
+        self._commit(
+            as_merge_rows(parse_lines(fresh).where(F.col("reason").isNull()), SOURCE_LINE),
+            {
+                BATCHES: merged.unionByName(found).distinct().coalesce(1),
+                QUARANTINE_LINES: self.table(QUARANTINE_LINES).unionByName(bad).distinct(),
+            },
+        )
         return True
 
-    def _commit(self, merged: DataFrame, batch_ids: DataFrame) -> None:
-        v = new_version()
-        publish(merged.select(*MERGED_COLUMNS), self.root, MERGED, version=v)
-        publish(batch_ids.coalesce(1), self.root, BATCHES, version=v)
+    def _commit(self, good: DataFrame, changed: dict[str, DataFrame]) -> None:
+        """Fold good rows into the merged table and write it with the changed and the unchanged tables."""
+        merged = merge_latest(self.table(MERGED).select(*MERGED_COLUMNS).unionByName(good))
+        self.state.commit({name: self.table(name) for name in EMPTY} | {MERGED: merged} | changed)

@@ -1,7 +1,7 @@
 """Publishing result tables.
 
 A table is published by writing a new folder ``<root>/<name>.<version>`` and
-never by deleting an older one: readers take the newest, so a failed write never
+never by overwriting an older one: readers take the newest, so a failed write never
 leaves a reader with a half-replaced table.  Each folder is a whole table that any
 parquet reader can read by itself.  Version names sort by time.
 """
@@ -29,6 +29,12 @@ def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet", version:
     return path
 
 
+def remove_published(spark: SparkSession, path: str) -> None:
+    """Remove a version; for versions that the calling run has published itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def _child_dirs(spark: SparkSession, path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -2,8 +2,8 @@
 
 Each job reads a folder of files as a stream (oldest files first), hands
 every micro-batch to ``foreachBatch`` and folds it into versioned state
-tables (``plover.streaming.state``).  Every fold is a reduction that does
-not depend on arrival order or on how rows are cut into micro-batches:
+tables (``plover.sources.state``).  Every fold is a reduction that does not
+depend on arrival order, on repeats or on how rows are cut into micro-batches:
 
 - ratings and rating lines keep, per (user_id, item_id), the record with
   the largest merge key, a ``max`` aggregate;
@@ -22,21 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.operators.base_table import clean_ratings, complete_films, latest_per_pair
-from plover.operators.ingest import (
-    MERGED_COLUMNS,
-    RATING_COLUMNS,
-    SOURCE_LINE,
-    SOURCE_TABLE,
-    as_merge_rows,
-    merge_latest,
-    parse_lines,
-    table_row_reason,
-)
 from plover.operators.prices import price_features
+from plover.sources.rating_store import RatingStore
+from plover.sources.state import VersionedState
 from plover.sources.tables import PRICE_BARS, RATING_LINES, RATINGS, SCHEMAS
-from plover.streaming.state import VersionedState
-
-SEED_EPOCH = -1
 
 
 def run_available(stream: DataFrame, fold, checkpoint: str, name: str) -> None:
@@ -70,13 +59,10 @@ def file_stream(spark: SparkSession, source: tuple[str, str], schema: str, max_f
 # Ratings -> per-item count and mean over base rows.
 
 
-def item_stats_fold(spark: SparkSession, films: DataFrame, state_root: str):
+def item_stats_fold(state: VersionedState, films: DataFrame):
     catalog = complete_films(films).select("item_id")
 
     def fold(batch: DataFrame, epoch: int) -> None:
-        state = VersionedState(spark, state_root)
-        if state.committed(epoch):
-            return
         fresh = latest_per_pair(clean_ratings(batch).join(catalog, "item_id", "inner"))
         old_pairs = state.table("pairs")
         rows = fresh if old_pairs is None else old_pairs.unionByName(fresh)
@@ -90,7 +76,7 @@ def item_stats_fold(spark: SparkSession, films: DataFrame, state_root: str):
         old_stats = state.table("item_stats")
         if old_stats is not None:
             stats = old_stats.join(touched, "item_id", "left_anti").unionByName(stats)
-        state.commit(epoch, {"pairs": pairs, "item_stats": stats})
+        state.commit({"pairs": pairs, "item_stats": stats})
 
     return fold
 
@@ -99,50 +85,23 @@ def stream_item_stats(
     spark: SparkSession, ratings_source: tuple[str, str], films: DataFrame, state_root: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """Per-item rating count and mean over base rows, kept by a stream over rating files."""
-    run_available(file_stream(spark, ratings_source, SCHEMAS[RATINGS], max_files), item_stats_fold(spark, films, state_root), checkpoint, "item_stats")
-    return VersionedState(spark, state_root).table("item_stats")
+    state = VersionedState(spark, state_root)
+    run_available(file_stream(spark, ratings_source, SCHEMAS[RATINGS], max_files), item_stats_fold(state, films), checkpoint, "item_stats")
+    return state.table("item_stats")
 
 
 # Rating lines -> merged rating table.
 
 
-def rating_lines_fold(spark: SparkSession, state_root: str):
-    def fold(batch: DataFrame, epoch: int) -> None:
-        state = VersionedState(spark, state_root)
-        if state.committed(epoch):
-            return
-        parsed = parse_lines(batch)
-        bad = parsed.where(F.col("reason").isNotNull()).join(batch.select("batch_id", "line_no", "line"), ["batch_id", "line_no"])
-        good = as_merge_rows(parsed.where(F.col("reason").isNull()), SOURCE_LINE)
-        merged = merge_latest(state.table("merged").select(*MERGED_COLUMNS).unionByName(good))
-        old_bad = state.table("quarantine_lines")
-        quarantine = bad if old_bad is None else old_bad.unionByName(bad)
-        state.commit(epoch, {"merged": merged, "quarantine_lines": quarantine, "quarantine_rows": state.table("quarantine_rows")})
-
-    return fold
-
-
-def seed_rating_state(spark: SparkSession, ratings: DataFrame, state_root: str) -> None:
-    """Start the merged table from the existing ratings, once."""
-    state = VersionedState(spark, state_root)
-    if state.version() is not None:
-        return
-    checked = table_row_reason(ratings)
-    good = as_merge_rows(checked.where(F.col("reason").isNull()), SOURCE_TABLE)
-    empty_lines = spark.createDataFrame([], "batch_id bigint, line_no bigint, user_id bigint, item_id bigint, rating double, ts bigint, reason string, line string")
-    state.commit(
-        SEED_EPOCH,
-        {"merged": merge_latest(good), "quarantine_lines": empty_lines, "quarantine_rows": checked.where(F.col("reason").isNotNull())},
-    )
-
-
 def stream_rating_batches(
     spark: SparkSession, ratings: DataFrame, lines_source: tuple[str, str], state_root: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """The rating table with every delivered line file merged, kept by a stream over line files."""
-    seed_rating_state(spark, ratings, state_root)
-    run_available(file_stream(spark, lines_source, SCHEMAS[RATING_LINES], max_files), rating_lines_fold(spark, state_root), checkpoint, "rating_batches")
-    return VersionedState(spark, state_root).table("merged").select(*RATING_COLUMNS)
+    store = RatingStore(spark, state_root)
+    store.merge_table(ratings)
+    stream = file_stream(spark, lines_source, SCHEMAS[RATING_LINES], max_files)
+    run_available(stream, lambda batch, epoch: store.merge_lines(batch), checkpoint, "rating_batches")
+    return store.ratings()
 
 
 # Price bars -> price feature table.
@@ -158,11 +117,8 @@ def _latest_bars(bars: DataFrame) -> DataFrame:
     return latest.select("series_id", "day", "m.recorded_at", "m.close", "m.volume")
 
 
-def price_features_fold(spark: SparkSession, state_root: str):
+def price_features_fold(state: VersionedState):
     def fold(batch: DataFrame, epoch: int) -> None:
-        state = VersionedState(spark, state_root)
-        if state.committed(epoch):
-            return
         fresh = _latest_bars(batch)
         old = state.table("daily")
         if old is not None:
@@ -179,7 +135,7 @@ def price_features_fold(spark: SparkSession, state_root: str):
         old_features = state.table("features")
         if old_features is not None:
             features = old_features.join(touched, "series_id", "left_anti").unionByName(features)
-        state.commit(epoch, {"daily": daily, "features": features})
+        state.commit({"daily": daily, "features": features})
 
     return fold
 
@@ -188,5 +144,6 @@ def stream_price_features(
     spark: SparkSession, bars_source: tuple[str, str], state_root: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """The price feature table, kept by a stream over price bar files."""
-    run_available(file_stream(spark, bars_source, SCHEMAS[PRICE_BARS], max_files), price_features_fold(spark, state_root), checkpoint, "price_features")
-    return VersionedState(spark, state_root).table("features")
+    state = VersionedState(spark, state_root)
+    run_available(file_stream(spark, bars_source, SCHEMAS[PRICE_BARS], max_files), price_features_fold(state), checkpoint, "price_features")
+    return state.table("features")

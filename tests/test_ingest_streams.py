@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from plover.plans.ingest import ingest_into
-from plover.sources.rating_store import RatingStore
+from plover.sources.rating_store import BATCHES, QUARANTINE_LINES, RatingStore
 from plover.streaming import jobs
 
 RATINGS = "user_id long, item_id long, rating double, ts long"
@@ -44,7 +44,20 @@ def test_batch_merge_resumes_and_is_idempotent(spark):
     one_shot = tempfile.mkdtemp(prefix="store-", dir="/tmp")
     assert _as_dict(ingest_into(spark, ratings, everything, one_shot)) == EXPECTED
     store = RatingStore(spark, root)
-    assert sorted(r.batch_id for r in store.merged_batches().collect()) == [0, 1, 2]
+    assert sorted(r.batch_id for r in store.table(BATCHES).collect()) == [0, 1, 2]
+    rejected = {(r.batch_id, r.line_no) for r in store.table(QUARANTINE_LINES).collect()}
+    assert rejected == {(0, 3), (1, 3), (2, 3)}
+
+
+def test_batch_merge_takes_late_lines_and_new_table_rows(spark):
+    root = tempfile.mkdtemp(prefix="store-", dir="/tmp")
+    ratings, lines = spark.createDataFrame(TABLE, RATINGS), spark.createDataFrame(BATCH_0, LINES)
+    before = _as_dict(ingest_into(spark, ratings, lines, root))
+    late = spark.createDataFrame([*BATCH_0, (0, 5, "7::7::3.5::10")], LINES)
+    more = spark.createDataFrame([*TABLE, (8, 8, 1.5, 10)], RATINGS)
+    assert _as_dict(ingest_into(spark, more, late, root)) == before | {(7, 7): (3.5, 10), (8, 8): (1.5, 10)}
+    store = RatingStore(spark, root)
+    assert not store.merge_table(more) and not store.merge_lines(late)
 
 
 def _write_files(spark, folder, name, chunks, schema, start=0):
@@ -69,6 +82,11 @@ def test_rating_stream_survives_restart(spark):
     # A second run of the same job resumes from its checkpoint and state.
     got = jobs.stream_rating_batches(spark, ratings, (inbox, "lines-*.parquet"), state, ckpt, max_files=1)
     assert _as_dict(got) == EXPECTED
+    # A new checkpoint over the kept state reads every file again and takes the new one.
+    _write_files(spark, inbox, "lines", [[(3, 1, "9::9::4::10")]], LINES, start=4)
+    got = jobs.stream_rating_batches(spark, ratings, (inbox, "lines-*.parquet"), state, os.path.join(base, "ckpt-new"), max_files=1)
+    assert _as_dict(got) == EXPECTED | {(9, 9): (4.0, 10)}
+    assert len([d for d in os.listdir(state) if d.startswith("merged.")]) <= 6  # two of each run
 
 
 def test_item_stats_stream_counts_re_ratings_once(spark):
@@ -87,6 +105,9 @@ def test_item_stats_stream_counts_re_ratings_once(spark):
     assert {r.item_id: (r.n_ratings, r.mean_rating) for r in got.collect()} == {1: (2, 1.5), 3: (1, 5.0)}
     again = jobs.stream_item_stats(spark, (inbox, "ratings-*.parquet"), films, state, ckpt, max_files=1)
     assert again.count() == 2
+    _write_files(spark, inbox, "ratings", [[(7, 3, 2.0, 10)]], RATINGS, start=3)
+    anew = jobs.stream_item_stats(spark, (inbox, "ratings-*.parquet"), films, state, os.path.join(base, "ckpt-new"), max_files=1)
+    assert {r.item_id: (r.n_ratings, r.mean_rating) for r in anew.collect()} == {1: (2, 1.5), 3: (2, 3.5)}
 
 
 def test_price_stream_applies_late_revisions(spark, sf0001):
