@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.functions.lines import PARSED_FIELDS, parse_rating_line
+from plover.session import prepare
 from plover.sources.tables import PRICE_BARS, SCHEMAS
 from plover.sources.zip_members import catalog_rows
 
@@ -51,3 +52,12 @@ def read_price_csv(spark: SparkSession, path: str, columns: list[str] | None = N
         .csv(path)
     )
     return df.select(*columns) if columns else df
+
+
+def read_price_files(spark: SparkSession, path: str) -> DataFrame:
+    """(series_id, day, price, volume) per line of price files kept in one folder ``series_id=<id>`` per series.
+
+    Repeats, revisions and rows with empty fields stay.
+    """
+    bars = read_price_csv(prepare(spark), path)
+    return bars.select("series_id", F.to_date("time_open").alias("day"), F.col("close").alias("price"), "volume")
