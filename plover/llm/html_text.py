@@ -44,9 +44,9 @@ INLINE = frozenset(
     strike strong sub sup time tt u var wbr br""".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in class, id or role that mark page furniture.
+# Words in class, id or role that mark page furniture, except where a name says whether there is any, as "has-sidebar" does.
 FURNITURE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|copyright|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|copyright|"
     r"disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|"
     r"respond|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|tags|toolbar|widgets?)(?:$|[\s_\d-])",
     re.I,
@@ -56,7 +56,8 @@ TOKEN = re.compile(
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
-HIDDEN_LEVEL = 2
+# What surrounds a text, from weak to strong: an element named like furniture, an element for furniture, a hidden one.
+NAMED_LEVEL, FURNITURE_LEVEL, HIDDEN_LEVEL = 1, 2, 3
 
 
 @dataclass
@@ -67,26 +68,73 @@ class Block:
     article: int
 
 
-def blocks_of(html: str) -> list[Block]:
-    """Text blocks in page order, with the characters in links and the kind of element around them."""
+@dataclass(slots=True)
+class Element:
+    """An open element: its own level and the highest one around a text in it, as a whole and up to its block."""
+
+    tag: str = ""
+    own: int = 0
+    level: int = 0
+    block_level: int = 0
+    article: int = 0
+    wrappers: int = 0  # elements named like furniture around it
+    resets: bool = False  # an article, which the names around it do not make furniture
+
+    def place(self, around: Element) -> None:
+        self.level = self.own if self.resets else max(self.own, around.level)
+        self.block_level = around.block_level if self.tag in INLINE else self.level
+
+
+def blocks_of(html: str, wrappers: int = 0) -> tuple[list[Block], int | None]:
+    """Text blocks in page order, with the characters in links and the kind of element around them.
+
+    An article in more than ``wrappers`` elements that are named like furniture
+    is taken for furniture too, such as a comment or a teaser.  The second value
+    is the smallest number of wrappers around such an article.  ``main`` is
+    never furniture by the names around it.
+    """
     blocks: list[Block] = []
-    stack: list[tuple[str, int, int]] = []  # open elements: tag, inside furniture or hidden, number of the article around
+    stack = [Element()]
     parts: list[str] = []
+    aside: list[str] = []  # text of inline furniture in the block
     linked = links = articles = at = 0
+    refused: int | None = None
+
+    def add(piece: str) -> None:
+        nonlocal linked
+        if stack[-1].level == stack[-1].block_level:
+            parts.append(piece)
+            linked += len(piece) * (links > 0)
+        elif stack[-1].level < HIDDEN_LEVEL:
+            aside.append(piece)
 
     def close() -> None:
         nonlocal linked
+        level, article = stack[-1].block_level, stack[-1].article
         text = " ".join(unescape("".join(parts)).split())
-        furniture, article = stack[-1][1:] if stack else (0, 0)
-        if text and furniture < HIDDEN_LEVEL:
-            blocks.append(Block(text, linked, bool(furniture), article))
+        if not text and aside:
+            text, level = " ".join(unescape("".join(aside)).split()), max(level, NAMED_LEVEL)
+        if text and level < HIDDEN_LEVEL:
+            blocks.append(Block(text, linked, bool(level), article))
         parts.clear()
+        aside.clear()
         linked = 0
 
+    def end(tag: str) -> None:
+        depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), None)
+        inner = stack[depth + 1 :] if depth and tag in INLINE else []
+        if any(e.tag not in INLINE for e in inner):
+            close()  # blocks opened in an inline element outlast it
+        else:
+            inner = []
+        if depth:
+            del stack[depth:]
+        for element in inner:
+            element.place(stack[-1])
+            stack.append(element)
+
     while m := TOKEN.search(html, at):
-        piece = html[at : m.start()]
-        parts.append(piece)
-        linked += len(piece) * (links > 0)
+        add(html[at : m.start()])
         at = m.end()
         if not m["tag"]:
             continue
@@ -94,47 +142,52 @@ def blocks_of(html: str) -> list[Block]:
         if m["end"]:
             if tag == "a":
                 links = 0
-            if tag in INLINE:
-                continue
-            close()
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is not None:
-                del stack[depth:]
+            if tag not in INLINE:
+                close()
+            end(tag)
             continue
         if tag in SILENT:
             if not m["rest"].endswith("/"):
                 close()
-                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-                if end:
-                    at = end.end()
+                closing = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
+                if closing:
+                    at = closing.end()
                 elif tag != "head":
                     at = len(html)
             continue
         if tag == "a":
             links = 1
         if tag == "br":
-            parts.append(" ")
-        named = FURNITURE_NAME.search(" ".join(x for y in NAMED.findall(m["rest"]) for x in y)) if m["rest"] else None
-        hidden = m["rest"] and HIDDEN.search(m["rest"])
-        if tag in INLINE and not (named or hidden) or tag in VOID and tag in INLINE:
-            continue
-        close()
+            add(" ")
+        if tag not in INLINE:
+            close()
         if tag in VOID:
             continue
-        if tag in ("p", "li") and stack and stack[-1][0] == tag:
-            stack.pop()  # these may be left open
-        level, article = stack[-1][1:] if stack else (0, 0)
-        if tag in ARTICLE and not level:
-            articles += 1
-            article, named = articles, None
-        if hidden:
-            level = HIDDEN_LEVEL
-        elif tag in FURNITURE or tag == "header" and not article or named and tag not in ("html", "body"):
-            level = max(level, 1)
-        stack.append((tag, level, article))
-    parts.append(html[at:])
+        if tag in ("p", "li"):  # these may be left open
+            block = next(i for i in range(len(stack) - 1, -1, -1) if stack[i].tag not in INLINE)
+            if stack[block].tag == tag:
+                del stack[block:]
+        named = FURNITURE_NAME.search(" ".join(x for y in NAMED.findall(m["rest"]) for x in y)) if m["rest"] else None
+        around = stack[-1]
+        element = Element(tag, article=around.article, wrappers=around.wrappers)
+        if tag in ARTICLE and around.level <= NAMED_LEVEL:
+            if not around.level or tag == "main" or around.wrappers <= wrappers:
+                articles += 1
+                element.article, element.resets, named = articles, True, None
+            else:
+                refused = min(refused or around.wrappers, around.wrappers)
+        if m["rest"] and HIDDEN.search(m["rest"]):
+            element.own = HIDDEN_LEVEL
+        elif tag in FURNITURE or tag == "header" and not element.article:
+            element.own = FURNITURE_LEVEL
+        elif named and tag not in ("html", "body"):
+            element.own = NAMED_LEVEL
+            element.wrappers += 1
+        element.place(around)
+        stack.append(element)
+    add(html[at:])
     close()
-    return blocks
+    return blocks, refused
 
 
 def first_pass(block: Block) -> bool | None:
@@ -148,8 +201,20 @@ def first_pass(block: Block) -> bool | None:
 
 
 def main_text(html: str | None) -> str:
-    """The article's text; blocks are joined by one blank."""
-    blocks = blocks_of(html or "")
+    """The article's text; blocks are joined by one blank.
+
+    On a page without any other text, articles count though an element around
+    them is named like furniture.
+    """
+    text, wrappers = "", 0
+    while not text and wrappers is not None:
+        blocks, wrappers = blocks_of(html or "", wrappers)
+        text = second_pass(blocks)
+    return text
+
+
+def second_pass(blocks: list[Block]) -> str:
+    """The text of the blocks that are content, by themselves or by their neighbours."""
     if any(b.article and not b.furniture for b in blocks):
         blocks = [b for b in blocks if b.article]
     labels = [first_pass(b) for b in blocks]

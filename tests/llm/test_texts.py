@@ -185,6 +185,16 @@ PAGES = [
     ("<article><p>Brief.</p></article>", "Brief."),
     (f"<p>{LONG}<!-- <p>hidden</p> --></p><p hidden>{LONG}</p><p>a b<br>c", f"{LONG} a b c"),
     ("<p " + "x='" * 5000 + "<div" * 5000, None),
+    # inline furniture ends with its own end tag
+    ("<article><p>A</p><span class=\"tags\">x</span><p>B</p></article>", "A B"),
+    ("<article><p>a <span class=\"ad\">x</span> b</p></article>", "a b"),
+    (f"<p>{LONG} <span class='share'><span>x</span> y</span>And <i hidden>z</i>on.</p>", f"{LONG} And on."),
+    (f"<article><b class='ad'><p>x</b> {LONG}</p></article>", LONG),
+    # wrappers whose names only mention furniture
+    (f"<div class=\"layout has-sidebar\"><article><p>{LONG}</p></article></div>", LONG),
+    (f"<div class='sidebar-right'><article><p>{LONG}</p></article><div class='related'><article>{LONG} x</article></div></div>", LONG),
+    (f"<div class='sidebar-right'><main><p>{LONG}</p></main></div><p>{LONG} x</p>", LONG),
+    (f"<div><p>{LONG}</p></div><div class='comments'><article><p>{LONG} x</p></article></div>", LONG),
 ]
 
 
