@@ -28,23 +28,23 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def with_rank(df: DataFrame, group: str, first: Column, n_rows: int, name: str) -> DataFrame:
+def with_rank(df: DataFrame, group: str, kind: Column, n_rows: int, name: str, unit: str = "doc_id") -> DataFrame:
     """Add each row's gapless rank within its group, counted from 0.
 
-    Rows that ``first`` marks rank before the others.  Ranks are counted in
-    small hash buckets and shifted by the sizes of the buckets before, so no
-    group is ever sorted in one task.
+    Rows of a lower ``kind`` (0, 1, ...) rank before the others, and rows of one
+    kind and ``unit`` follow each other.  Ranks are counted in small hash buckets
+    and shifted by the sizes of the buckets before, so no group is ever sorted
+    in one task.
     """
     buckets = max(8, -(-n_rows // ROWS_PER_BUCKET))
-    spread = F.pmod(F.xxhash64("doc_id"), F.lit(buckets))
-    df = df.withColumn("_bucket", F.when(first, spread).otherwise(spread + buckets))
+    df = df.withColumn("_bucket", F.pmod(F.xxhash64(unit), F.lit(buckets)) + kind * buckets)
     before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         df.groupBy(group, "_bucket")
         .agg(F.count("*").alias("_n"))
         .select(group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     )
-    within = Window.partitionBy(group, "_bucket").orderBy("doc_id")
+    within = Window.partitionBy(group, "_bucket").orderBy(unit, "doc_id")
     return (
         df.withColumn("_row", F.row_number().over(within))
         .join(offsets, [group, "_bucket"])

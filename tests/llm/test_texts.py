@@ -89,6 +89,15 @@ def test_shards(spark, texts, copies):
         assert len(groups["the same"]) <= 6
 
 
+@pytest.mark.parametrize("copies,rows,cut", [(2, 1600, 0), (3, 1500, 16), (150, 1200, 0), (100, 1600, 0)])
+def test_shards_keep_groups_whole_where_all_texts_have_copies(spark, copies, rows, cut):
+    docs = spark.range(rows).selectExpr("id as doc_id", f"concat('text ', id % {rows // copies}) as text")
+    found = assign_shards(docs).groupBy("text_crc32").agg(F.countDistinct("shard").alias("n"), F.count("*").alias("rows"))
+    assert found.where("n > 1").count() <= cut
+    counts = [r["count"] for r in assign_shards(docs).groupBy("shard").count().collect()]
+    assert len(counts) == 8 and sum(counts) == rows and max(counts) - min(counts) <= 1
+
+
 def test_shards_of_odd_tables(spark):
     assert assign_shards(spark.createDataFrame([], SCHEMA)).count() == 0
     assert assign_shards(spark.createDataFrame(ODD_ROWS, SCHEMA)).count() == len(ODD_ROWS)
