@@ -3,18 +3,24 @@
 A text is encoded by merging neighbouring symbols, best-ranked merge first, from
 an agenda of candidates.  With dropout each candidate is skipped with some
 probability, which gives other segmentations of the same text for training.
-What is skipped depends on a keyed hash of the seed, the word and the candidate
-and on nothing else, so a repeated or retried task gives the same tokens.
-Decoding restores every text exactly.
+What is skipped depends on the seed, the document and the candidate's place in
+it and on nothing else, so a word varies wherever it occurs, and a repeated or
+retried task gives the same tokens.  Decoding restores every text exactly.
+
+Instead of a draw for each candidate, the number of candidates up to the next
+skipped one is drawn.  Most words lie between two of these and need no draw, and
+a word's tokens are cached by the places of its skipped candidates.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from heapq import heapify, heappop, heappush
+from random import Random
 
 import pyarrow as pa
 import xxhash
@@ -23,8 +29,8 @@ from pyspark.sql import functions as F
 
 BLANK = "▁"
 DROPOUT = 0.1
-VARIANTS = 4
-CACHED_WORDS = 200_000  # of each variant
+CACHED_WORDS = 200_000
+CACHED_VARIANTS = 400_000  # words with skipped candidates
 CACHED_LENGTH = 48
 SHORT_WORD = 64
 DONE = float("inf")  # rank of a pair that is no piece or was skipped
@@ -78,31 +84,32 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, dropout: float = DROPOUT, seed: int = 0):
         self.vocabulary, self.seed = vocabulary, seed
-        self.skipped_below = int(dropout * (1 << 32))
+        self.dropout = dropout
+        self.spread = math.log1p(-dropout) if dropout < 1 else -math.inf
         self.words = vocabulary.words
-        self.caches: list[dict[str, array]] = [{} for _ in range(VARIANTS)]
+        self.whole: dict[str, tuple[array, int]] = {}
+        self.varied: dict[tuple[str, int], tuple[array, int]] = {}
 
-    def merge(self, word: str, variant: int) -> array:
-        """Token ids of one word."""
-        draw = xxhash.xxh32_intdigest(word.encode("utf-8", "surrogatepass"), (self.seed * VARIANTS + variant) & 0xFFFFFFFF)
-        parts = self.merge_short(word, draw) if len(word) <= SHORT_WORD else self.merge_long(word, draw)
+    def merge(self, word: str, skips: int = 0) -> tuple[array, int]:
+        """Token ids of one word and the number of its candidates; bit i of ``skips`` tells whether the i-th is skipped."""
+        parts, n = self.merge_short(word, skips) if len(word) <= SHORT_WORD else self.merge_long(word, skips)
         ids, found = self.vocabulary.ids, array("i")
         for part in parts:
             if (i := ids.get(part)) is not None:
                 found.append(i)
             else:
                 found.extend(self.vocabulary.byte_ids[b] for b in part.encode("utf-8", "surrogatepass"))
-        return found
+        return found, n
 
-    def merge_short(self, word: str, draw: int) -> list[str]:
-        """The pieces of a word; the agenda is a plain list, which is fastest for few candidates."""
-        rank, skipped = self.vocabulary.ranks.get, self.skipped_below
+    def merge_short(self, word: str, skips: int) -> tuple[list[str], int]:
+        """The pieces of a word and the number of candidates; the agenda is a plain list, which is fastest for few candidates."""
+        rank, n = self.vocabulary.ranks.get, 0
         parts = list(word)
         agenda = [rank(left + right, DONE) for left, right in zip(parts, parts[1:])]
         while agenda and (best := min(agenda)) != DONE:
             i = agenda.index(best)
-            # each candidate takes the next draw of the word's own series
-            if skipped and (draw := draw * 0x915F77F5 + 1 & 0xFFFFFFFF) < skipped:
+            n += 1
+            if skips >> n - 1 & 1:
                 agenda[i] = DONE
                 continue
             parts[i] = joined = parts[i] + parts[i + 1]
@@ -111,11 +118,12 @@ class Encoder:
                 agenda[i] = rank(joined + parts[i + 1], DONE)
             if i:
                 agenda[i - 1] = rank(parts[i - 1] + joined, DONE)
-        return parts
+        return parts, n
 
-    def merge_long(self, word: str, draw: int) -> list[str]:
-        """The same pieces as ``merge_short`` gives, with a heap as agenda, for words of any length."""
-        ranks, skipped = self.vocabulary.ranks, self.skipped_below
+    def merge_long(self, word: str, skips: int) -> tuple[list[str], int]:
+        """The same as ``merge_short`` gives, with a heap as agenda, for words of any length."""
+        ranks, candidates = self.vocabulary.ranks, 0
+        skipped = bin(skips)[:1:-1]
         parts = list(word)
         n = len(parts)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
@@ -125,7 +133,8 @@ class Encoder:
             _, left, right, pair = heappop(agenda)
             if not parts[right] or parts[left] + parts[right] != pair:
                 continue  # one side has been merged meanwhile
-            if skipped and (draw := draw * 0x915F77F5 + 1 & 0xFFFFFFFF) < skipped:
+            candidates += 1
+            if skipped[candidates - 1 : candidates] == "1":
                 continue
             parts[left] = pair
             parts[right] = ""
@@ -136,28 +145,64 @@ class Encoder:
                     heappush(agenda, (rank, left, following, joined))
             if (previous := before[left]) >= 0 and (rank := ranks.get(joined := parts[previous] + pair)) is not None:
                 heappush(agenda, (rank, previous, left, joined))
-        return [part for part in parts if part]
+        return [part for part in parts if part], candidates
+
+    def cached(self, word: str, skips: int) -> tuple[array, int]:
+        cache, key, size = (self.varied, (word, skips), CACHED_VARIANTS) if skips else (self.whole, word, CACHED_WORDS)
+        found = cache.get(key)
+        if found is None:
+            if len(cache) >= size:
+                cache.clear()
+            found = cache[key] = self.merge(word, skips)
+        return found
 
-    def encode(self, text: str, variant: int = 0) -> array:
+    def vary(self, word: str, ahead: float, gap: Callable[[], float]) -> tuple[array, float]:
+        """Token ids of a word whose next skipped candidate is ``ahead`` places on, and how far on the one after the word is."""
+        if len(word) <= CACHED_LENGTH:
+            skips = 0
+            ids, n = self.cached(word, 0)
+            while ahead < n:
+                skips |= 1 << ahead
+                ahead += 1 + gap()
+                ids, n = self.cached(word, skips)
+            return ids, ahead - n
+        # every merge brings up two new candidates at most
+        if ahead == math.inf:
+            return self.merge(word)[0], ahead
+        places, bits = [ahead], bytearray(3 * len(word) // 8 + 1)
+        while places[-1] < 3 * len(word):
+            bits[places[-1] >> 3] |= 1 << (places[-1] & 7)
+            places.append(places[-1] + 1 + gap())
+        ids, n = self.merge(word, int.from_bytes(bits, "little"))
+        return ids, next(p for p in places if p >= n) - n
+
+    def encode(self, text: str, doc_id: int | None = None) -> array:
         out = array("i")
         if not text:
             return out
-        variant = variant if self.skipped_below else 0
-        cache = self.caches[variant]
+        ahead, gap = math.inf, None
+        if self.dropout:
+            key = xxhash.xxh64_intdigest(f"{self.seed} {doc_id}")
+            draw, spread = Random(xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"), key)).random, self.spread
+
+            def gap() -> int:
+                return int(math.log1p(-draw()) / spread)
+
+            ahead = gap()
+        known = self.whole.get
         # the blank sign itself may occur in a text: it is written as bytes, to tell it from a blank
         for number, plain in enumerate(text.split(BLANK)):
             if number:
                 out.extend(self.vocabulary.byte_ids[b] for b in BLANK.encode())
             plain = plain.replace(" ", BLANK)
             for word in self.words.findall(plain if number else BLANK + plain):
-                ids = cache.get(word)
-                if ids is None:
-                    ids = self.merge(word, variant)
-                    if len(word) <= CACHED_LENGTH:
-                        if len(cache) >= CACHED_WORDS:
-                            cache.clear()
-                        cache[word] = ids
-                out += ids
+                found = known(word)
+                if found and found[1] <= ahead:
+                    out += found[0]
+                    ahead -= found[1]
+                else:
+                    ids, ahead = self.vary(word, ahead, gap)
+                    out += ids
         return out
 
 
@@ -169,9 +214,9 @@ def decode(vocabulary: Vocabulary, tokens: list[int] | array) -> str:
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
     """One row per document: doc_id, tokens, n_tokens, lossless.
 
-    ``lossless`` says whether the decoded tokens equal the text.  Documents take
-    one of a few variants of each word's segmentation, by their doc_id; another
-    seed gives new ones.  Without dropout the tokens are those of the model's own
+    ``lossless`` says whether the decoded tokens equal the text.  Dropout is drawn
+    anew for each occurrence of a word, by doc_id, text and place; another seed
+    gives other segmentations.  Without dropout the tokens are those of the model's own
     library.  Empty and null texts have no tokens.  Every row is returned.
     """
 
@@ -181,8 +226,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, dropout: float = D
             flat, ends, same = array("i"), array("i", [0]), []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 text = text.as_py() or ""
-                variant = xxhash.xxh32_intdigest(str(doc_id), seed & 0xFFFFFFFF) % VARIANTS
-                tokens = encoder.encode(text, variant)
+                tokens = encoder.encode(text, doc_id)
                 same.append(decode(vocabulary, tokens) == text)
                 flat += tokens
                 ends.append(len(flat))

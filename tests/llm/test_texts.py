@@ -130,6 +130,31 @@ def test_dropout_varies_with_the_seed_only(vocabulary):
     assert len(one) > len(Encoder(vocabulary, 0.0).encode(text))
 
 
+def test_dropout_varies_each_occurrence_of_a_word(vocabulary):
+    """Every occurrence is cut anew, in one document and in many, with the chances of single draws."""
+    encoder, start = Encoder(vocabulary, 0.1), len(Encoder(vocabulary, 0.0).encode("a"))
+    word = " international"
+    one = decode_words(vocabulary, encoder.encode("a" + word * 4000, 1)[start:], word)
+    many = [tuple(encoder.encode("a" + word, i))[start:] for i in range(4000)]
+    whole = tuple(Encoder(vocabulary, 0.0).encode("a" + word))[start:]
+    chance = 0.9 ** encoder.merge("▁international")[1]
+    for found in (one, many):
+        assert len(found) == 4000 and len(set(found)) > 20
+        assert found.count(whole) / 4000 >= chance - 0.04
+    assert encoder.encode("a" + word * 50, 7) == Encoder(vocabulary, 0.1).encode("a" + word * 50, 7)
+
+
+def decode_words(vocabulary, tokens, word: str) -> list[tuple[int, ...]]:
+    """The tokens of each occurrence of a word that is repeated without anything between."""
+    found, part = [], []
+    for token in tokens:
+        part.append(token)
+        if b"".join(vocabulary.output[t] for t in part) == word.encode():
+            found.append(tuple(part))
+            part = []
+    return found
+
+
 @pytest.mark.parametrize("dropout", [0.0, 0.1, 0.5])
 def test_short_and_long_words_merge_alike(vocabulary, dropout):
     encoder = Encoder(vocabulary, dropout)
