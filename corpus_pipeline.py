@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plover.llm.common import read_table, staged
 from plover.llm.decontaminate import find_contamination
@@ -26,9 +27,14 @@ def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: null texts and those without a letter."""
+    """Drop documents whose language cannot be told: null texts and those without a letter.
+
+    Others stay though their language is undetermined, as all are where none is labelled.
+    """
     found = identify_language(docs, train_profiles(docs))
-    rejected = staged(found.where(found["lang_pred"] == UNDETERMINED).select("doc_id"), "rejected-languages")
+    undetermined = found.where(found["lang_pred"] == UNDETERMINED).select("doc_id")
+    silent = docs.where(~F.coalesce(docs["text"].rlike(r"\p{L}"), F.lit(False)))
+    rejected = staged(_only(silent.select("doc_id"), undetermined).select("doc_id"), "rejected-languages")
     return _only(docs, rejected, "left_anti")
 
 
