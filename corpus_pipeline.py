@@ -20,10 +20,25 @@ from plover.llm.simhash import find_near_duplicates
 from plover.llm.tokenizer import encode_documents, load_vocabulary
 
 
-def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The documents whose id is (``left_semi``) or is not (``left_anti``) in the first column of ids."""
-    ids = ids.toDF("_listed_id")
-    return docs.join(ids, docs["doc_id"] == ids["_listed_id"], how)
+ROW = "row_key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key for each row, since a doc_id may be missing or repeated."""
+    if ROW in docs.columns:
+        return docs
+    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts with their row's key as doc_id."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _only(docs: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The documents whose row is (``left_semi``) or is not (``left_anti``) in the first column of keys."""
+    keys = keys.toDF("_listed_key")
+    return docs.join(keys, docs[ROW] == keys["_listed_key"], how)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,28 +46,35 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Others stay though their language is undetermined, as all are where none is labelled.
     """
-    found = identify_language(docs, train_profiles(docs))
+    docs = keyed(docs)
+    found = identify_language(_by_row(docs), train_profiles(docs))
     undetermined = found.where(found["lang_pred"] == UNDETERMINED).select("doc_id")
     silent = docs.where(~F.coalesce(docs["text"].rlike(r"\p{L}"), F.lit(False)))
-    rejected = staged(_only(silent.select("doc_id"), undetermined).select("doc_id"), "rejected-languages")
+    rejected = staged(_only(silent.select(ROW), undetermined), "rejected-languages")
     return _only(docs, rejected, "left_anti")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    dropped = find_exact_duplicates(docs).where("not kept").select("doc_id")
+    docs = keyed(docs)
+    rows = docs.select(F.struct("doc_id", ROW).alias("doc_id"), "text")
+    dropped = find_exact_duplicates(rows).where("not kept").select(f"doc_id.{ROW}")
     return _only(docs, staged(dropped, "exact-copies"), "left_anti")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    dropped = find_near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return _only(docs, staged(dropped, "near-copies"), "left_anti")
+    docs = keyed(docs)
+    groups = find_near_duplicates(_by_row(docs)).select(F.col("doc_id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    kept = groups.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first.alias("first"))
+    return _only(docs, staged(kept.select(f"first.{ROW}"), "kept-of-near-copies"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = find_contamination(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    docs = keyed(docs)
+    leaks = find_contamination(_by_row(docs), read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
     return _only(docs, staged(leaks, "benchmark-leaks"), "left_anti")
 
 

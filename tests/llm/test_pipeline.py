@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from corpus import SCHEMA
 
 import corpus_pipeline
@@ -12,3 +14,16 @@ def test_unlabelled_documents_pass_the_language_stage(spark):
     docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA)
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert sorted(r["text"] for r in kept.collect()) == sorted(texts[3:])
+
+
+def test_one_row_of_each_text_stays_whatever_its_id(spark, tmp_path):
+    """Repeated rows, copies without an id, and one id with two texts."""
+    rng = random.Random(4)
+    a, b, c, d, leak = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(80)) for _ in range(5))
+    near = b.rsplit(" ", 1)[0] + " other"
+    rows = [(1, a), (1, a), (None, a), (2, a), (2, b), (None, near), (None, c), (None, c), (3, d), (3, leak), (None, leak + " x")]
+    spark.createDataFrame([(9, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(i, t, "en", None, None) for i, t in rows], SCHEMA)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert sorted((r["text"], r["doc_id"]) for r in docs.collect()) == sorted([(a, 2), (b, 2), (c, None), (d, 3)])
