@@ -7,6 +7,7 @@ quality), ``pages`` (page_id, url, html) and ``benchmark`` (item_id, text).
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,14 @@ from plover.llm.sharding import assign_shards
 from plover.llm.simhash import find_near_duplicates
 from plover.llm.substring_dedup import remove_repeated_passages
 from plover.llm.suffix_dedup import remove_repeated_bytes
+from plover.llm.token_alignment import TokenizerPair, link_tokenizers
 from plover.llm.tokenizer import encode_documents, load_vocabulary
+from plover.llm.warc import read_archives, resolve_revisits, write_archives
+from plover.session import checkpoint_root
 
 QUALITY_THRESHOLD = 0.3
 TOKENIZER_MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 
 
 def _fold(folds: int) -> Column:
@@ -100,3 +105,18 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all web pages to archives that hold each payload once, and list the records read back."""
+    path = f"{checkpoint_root(spark).rstrip('/')}/archives/{uuid.uuid4().hex}"
+    write_archives(read_table(spark, folder, "pages"), path)
+    return resolve_revisits(read_archives(spark, path)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("original_page_id").alias("refers_to")
+    )
+
+
+def tokenizer_links(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Align the byte-level and the SentencePiece tokens of every document; both files lie in ``tokenizers`` or $TOKENIZER_DIR."""
+    files = [os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name) for name in (BYTE_LEVEL_TOKENIZER, TOKENIZER_MODEL)]
+    return link_tokenizers(read_table(spark, folder, "documents"), TokenizerPair.load(*files))
