@@ -7,30 +7,34 @@ What is skipped depends on the seed, the document and the candidate's place in
 it and on nothing else, so a word varies wherever it occurs, and a repeated or
 retried task gives the same tokens.  Decoding restores every text exactly.
 
-Instead of a draw for each candidate, the number of candidates up to the next
-skipped one is drawn.  Most words lie between two of these and need no draw, and
-a word's tokens are cached by the places of its skipped candidates.
+A candidate is skipped where a hash of its number, keyed by seed, document and text,
+falls below the dropout.  The hashes of many numbers are computed together; most words
+lie between two skipped candidates, and a word's tokens are cached by their places.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import sys
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from heapq import heapify, heappop, heappush
-from random import Random
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plover.session import ship_by_value
+
 BLANK = "▁"
 DROPOUT = 0.1
-CACHED_WORDS = 200_000
-CACHED_VARIANTS = 400_000  # words with skipped candidates
+# Each cached word takes about 300 bytes in every Python worker.
+CACHED_WORDS = 100_000
+CACHED_VARIANTS = 100_000  # words with skipped candidates
 CACHED_LENGTH = 48
 SHORT_WORD = 64
 DONE = float("inf")  # rank of a pair that is no piece or was skipped
@@ -42,6 +46,19 @@ WORDS = re.compile(f"{BLANK}*(?:[^\\W\\d_{SIGNS}]+|(?:(?!{BLANK})[\\W\\d_{SIGNS}
 SPACED = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
 
+def skipped_candidates(key: int, dropout: float, expected: int) -> Iterator[int]:
+    """For each skipped candidate in turn, how many lie between it and the one before; ``expected`` candidates are hashed at a time."""
+    limit, start, last = np.uint64(int(dropout * 2**64) - 1), 0, -1
+    while True:
+        x = np.arange(start, start + expected, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(key)
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            x = (x ^ x >> np.uint64(shift)) * np.uint64(factor)
+        for place in np.flatnonzero((x ^ x >> np.uint64(31)) <= limit).tolist():
+            yield start + place - last - 1
+            last = start + place
+        start += expected
+
+
 @dataclass
 class Vocabulary:
     """Pieces of a BPE model: id and merge rank of each, and the ids of single bytes."""
@@ -85,7 +102,6 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, dropout: float = DROPOUT, seed: int = 0):
         self.vocabulary, self.seed = vocabulary, seed
         self.dropout = dropout
-        self.spread = math.log1p(-dropout) if dropout < 1 else -math.inf
         self.words = vocabulary.words
         self.whole: dict[str, tuple[array, int]] = {}
         self.varied: dict[tuple[str, int], tuple[array, int]] = {}
@@ -183,11 +199,8 @@ class Encoder:
         ahead, gap = math.inf, None
         if self.dropout:
             key = xxhash.xxh64_intdigest(f"{self.seed} {doc_id}")
-            draw, spread = Random(xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"), key)).random, self.spread
-
-            def gap() -> int:
-                return int(math.log1p(-draw()) / spread)
-
+            key = xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"), key)
+            gap = skipped_candidates(key, self.dropout, min(len(text) + 64, 1 << 16)).__next__
             ahead = gap()
         known = self.whole.get
         # the blank sign itself may occur in a text: it is written as bytes, to tell it from a blank
@@ -220,6 +233,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, dropout: float = D
     library.  Empty and null texts have no tokens.  Every row is returned.
     """
 
+    ship_by_value(sys.modules[__name__])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary, dropout, seed)
         for batch in batches:

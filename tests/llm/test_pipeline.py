@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from corpus import SCHEMA
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -27,3 +28,18 @@ def test_one_row_of_each_text_stays_whatever_its_id(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, str(tmp_path))
     assert sorted((r["text"], r["doc_id"]) for r in docs.collect()) == sorted([(a, 2), (b, 2), (c, None), (d, 3)])
+
+
+def test_run_keeps_rows_whatever_columns_documents_has(spark, tmp_path):
+    """A documents table with a row_key of its own, in which all rows agree; and tables without rows."""
+    words = ["".join(random.Random(i).choices("abcdefgh", k=6)) for i in range(900)]
+    texts = [" ".join(words[40 * i : 40 * i + 40]) for i in range(19)]
+    rows = [(i, t, "en", None, None) for i, t in enumerate([*texts, texts[0]])]
+    for folder, kept in (("some", rows), ("none", [])):
+        docs = spark.createDataFrame(kept, SCHEMA).withColumn("row_key", F.lit(7))
+        docs.write.parquet(f"{tmp_path}/{folder}/documents.parquet")
+        spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/{folder}/benchmark.parquet")
+    tokens = corpus_pipeline.run(spark, f"{tmp_path}/some").collect()
+    assert sorted(r["doc_id"] for r in tokens) == list(range(1, 20))
+    assert all(r["lossless"] and r["n_tokens"] > 40 for r in tokens)
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
