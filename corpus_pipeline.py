@@ -19,26 +19,34 @@ from plover.llm.queries import TOKENIZER_MODEL
 from plover.llm.simhash import find_near_duplicates
 from plover.llm.tokenizer import encode_documents, load_vocabulary
 
+ROW_MARK = "corpus_row"
 
-ROW = "row_key"
 
+def keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key for each row, since a doc_id may be missing or repeated, and the key's name.
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """The documents with a key for each row, since a doc_id may be missing or repeated."""
-    if ROW in docs.columns:
-        return docs
-    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
+    The key is known by a mark in the table's schema, which Parquet keeps, and takes
+    a name that no other column has.
+    """
+    for field in docs.schema:
+        if field.metadata.get(ROW_MARK):
+            return docs, field.name
+    name, taken = "row_key", {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    key = F.monotonically_increasing_id().alias(name, metadata={ROW_MARK: True})
+    return staged(docs.select("*", key), "keyed-documents"), name
 
 
-def _by_row(docs: DataFrame) -> DataFrame:
+def _by_row(docs: DataFrame, key: str) -> DataFrame:
     """The texts with their row's key as doc_id."""
-    return docs.select(F.col(ROW).alias("doc_id"), "text")
+    return docs.select(F.col(key).alias("doc_id"), "text")
 
 
-def _only(docs: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+def _only(docs: DataFrame, key: str, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """The documents whose row is (``left_semi``) or is not (``left_anti``) in the first column of keys."""
     keys = keys.toDF("_listed_key")
-    return docs.join(keys, docs[ROW] == keys["_listed_key"], how)
+    return docs.join(keys, docs[key] == keys["_listed_key"], how)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,36 +54,37 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Others stay though their language is undetermined, as all are where none is labelled.
     """
-    docs = keyed(docs)
-    found = identify_language(_by_row(docs), train_profiles(docs))
+    docs, key = keyed(docs)
+    found = identify_language(_by_row(docs, key), train_profiles(docs))
     undetermined = found.where(found["lang_pred"] == UNDETERMINED).select("doc_id")
     silent = docs.where(~F.coalesce(docs["text"].rlike(r"\p{L}"), F.lit(False)))
-    rejected = staged(_only(silent.select(ROW), undetermined), "rejected-languages")
-    return _only(docs, rejected, "left_anti")
+    rejected = staged(_only(silent.select(key), key, undetermined), "rejected-languages")
+    return _only(docs, key, rejected, "left_anti")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    docs = keyed(docs)
-    rows = docs.select(F.struct("doc_id", ROW).alias("doc_id"), "text")
-    dropped = find_exact_duplicates(rows).where("not kept").select(f"doc_id.{ROW}")
-    return _only(docs, staged(dropped, "exact-copies"), "left_anti")
+    docs, key = keyed(docs)
+    rows = docs.select(F.struct("doc_id", F.col(key).alias("row")).alias("doc_id"), "text")
+    dropped = find_exact_duplicates(rows).where("not kept").select("doc_id.row")
+    return _only(docs, key, staged(dropped, "exact-copies"), "left_anti")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    docs = keyed(docs)
-    groups = find_near_duplicates(_by_row(docs)).select(F.col("doc_id").alias(ROW), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
-    kept = groups.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first.alias("first"))
-    return _only(docs, staged(kept.select(f"first.{ROW}"), "kept-of-near-copies"))
+    docs, key = keyed(docs)
+    groups = find_near_duplicates(_by_row(docs, key)).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    ids = docs.select(F.col(key).alias("row"), "doc_id")
+    kept = groups.join(ids, "row").groupBy("component_id").agg(first.alias("first"))
+    return _only(docs, key, staged(kept.select("first.row"), "kept-of-near-copies"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    docs = keyed(docs)
-    leaks = find_contamination(_by_row(docs), read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return _only(docs, staged(leaks, "benchmark-leaks"), "left_anti")
+    docs, key = keyed(docs)
+    leaks = find_contamination(_by_row(docs, key), read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    return _only(docs, key, staged(leaks, "benchmark-leaks"), "left_anti")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
