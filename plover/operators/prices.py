@@ -7,24 +7,19 @@ recording time), so repeated and revised bars combine map-side.
 Indicators run per series in day order.  A series holds at most one row
 per calendar day, so a per-series group is bounded by the length of its
 history (a few thousand rows), whatever the size of the table; the table
-is spread over tasks by series.  Simple moving averages and the day index
-are window functions.  Exponential averages and RSI are recursions that no
-window frame can express, so pandas computes them per series inside
-``applyInPandas``.
+is spread over tasks by series.  All indicators are window functions.  The
+recursions behind exponential averages and RSI are solved in blocks of rows:
+a running sum gives the value within a block, and the last values of the few
+blocks before are folded into what is carried over.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plover.session import ship_by_value
-
 PERIODS = (7, 14, 21)
+BLOCK = 256  # rows; the weights within a block must stay far below the largest double
 WARMUP = max(PERIODS)
 INDICATORS = [f"{k}_{n}" for k in ("sma", "ema", "rsi") for n in PERIODS]
 
@@ -56,58 +51,49 @@ def with_sma(df: DataFrame, periods=PERIODS) -> DataFrame:
     return df
 
 
-def smoothed(seed: float, later: np.ndarray, alpha: float) -> np.ndarray:
-    """seed, then alpha * value + (1 - alpha) * previous for each later value."""
-    return pd.Series(np.concatenate([[seed], later])).ewm(alpha=alpha, adjust=False).mean().to_numpy()
-
+def with_smoothed(df: DataFrame, inputs: dict[str, tuple[Column, float]]) -> DataFrame:
+    """Add columns e with e(t) = d * e(t - 1) + z(t), from (z, d) for each name (needs t; a null z counts as 0)."""
+    place = (F.col("t") - 1) % BLOCK
+    within = Window.partitionBy("series_id", "_block").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    before = series_window("t").rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn("_block", F.floor((F.col("t") - 1) / BLOCK))
+    weighted = {n: F.sum(F.coalesce(z, F.lit(0.0)) * F.pow(F.lit(d), -place)).over(within) for n, (z, d) in inputs.items()}
+    df = df.withColumns({n: F.pow(F.lit(d), place) * weighted[n] for n, (_, d) in inputs.items()})
+    df = df.withColumn("_ends", F.collect_list(F.when(F.col("t") % BLOCK == 0, F.struct(*inputs))).over(before))
 
-def ema_values(x: np.ndarray, n: int, alpha: float) -> np.ndarray:
-    """Recursive exponential mean seeded at row n with the mean of the first n values."""
-    out = np.full(len(x), np.nan)
-    if len(x) >= n:
-        out[n - 1 :] = smoothed(x[:n].mean(), x[n:], alpha)
-    return out
+    def carried(name: str, d: float) -> Column:
+        return F.aggregate("_ends", F.lit(0.0), lambda total, end: total * d**BLOCK + end[name])
 
+    return df.withColumns({n: F.col(n) + F.pow(F.lit(d), place + 1) * carried(n, d) for n, (_, d) in inputs.items()}).drop("_block", "_ends")
 
-def rsi_values(x: np.ndarray, n: int) -> np.ndarray:
-    """RSI with smoothed gains and losses (Wilder smoothing, a = 1/n), in [0, 100]."""
-    out = np.full(len(x), np.nan)
-    if len(x) > n:
-        move = np.diff(x)
-        up, down = np.maximum(move, 0.0), np.maximum(-move, 0.0)
-        u = smoothed(up[:n].mean(), up[n:], 1.0 / n)
-        total = u + smoothed(down[:n].mean(), down[n:], 1.0 / n)
-        out[n:] = np.divide(100.0 * u, total, out=np.full(len(u), np.nan), where=total > 0)
-    return out
 
+def _seeded(value: str, n: int, first: int, a: float) -> tuple[Column, float]:
+    """The mean of n values at row ``first``, and a * value after it."""
+    mean = F.avg(value).over(series_window().rowsBetween(1 - n, 0))
+    return F.when(F.col("t") == first, mean).when(F.col("t") > first, F.col(value) * a), 1 - a
 
-def _recursive_indicators(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("day")
-    x = pdf["price"].to_numpy(dtype=float)
-    out = pdf[["series_id", "day"]].copy()
-    for n in PERIODS:
-        out[f"ema_{n}"] = ema_values(x, n, 2.0 / (n + 1))
-        out[f"rsi_{n}"] = rsi_values(x, n)
-    return out.replace({np.nan: None})
 
+def with_ema(df: DataFrame, periods=PERIODS) -> DataFrame:
+    """ema_n: exponential mean that starts at row n with the mean of the first n rows (needs t)."""
+    df = with_smoothed(df, {f"ema_{n}": _seeded("price", n, n, 2 / (n + 1)) for n in periods})
+    return df.withColumns({f"ema_{n}": F.when(F.col("t") >= n, F.col(f"ema_{n}")) for n in periods})
 
-RECURSIVE_SCHEMA = "series_id string, day date, " + ", ".join(
-    f"{k}_{n} double" for k in ("ema", "rsi") for n in PERIODS
-)
 
-
-def recursive_indicators(daily: DataFrame) -> DataFrame:
-    """(series_id, day, ema_n, rsi_n) per daily row, computed series by series."""
-    ship_by_value(sys.modules[__name__])
-    return daily.select("series_id", "day", "price").groupBy("series_id").applyInPandas(
-        _recursive_indicators, RECURSIVE_SCHEMA
-    )
+def with_rsi(df: DataFrame, periods=PERIODS) -> DataFrame:
+    """rsi_n: smoothed gains as a share of smoothed moves, in [0, 100]; null up to row n and without any move (needs t)."""
+    move = F.col("price") - F.lag("price").over(series_window())
+    df = df.withColumn("_up", F.greatest(move, F.lit(0.0))).withColumn("_down", F.greatest(-move, F.lit(0.0)))
+    df = df.withColumns({c: F.when(F.col("t") > 1, F.col(c)) for c in ("_up", "_down")})
+    df = with_smoothed(df, {f"{c}_{n}": _seeded(c, n, n + 1, 1 / n) for c in ("_up", "_down") for n in periods})
+    for n in periods:
+        total = F.col(f"_up_{n}") + F.col(f"_down_{n}")
+        df = df.withColumn(f"rsi_{n}", F.when((F.col("t") > n) & (total > 0), F.least(100 * F.col(f"_up_{n}") / total, F.lit(100.0))))
+    return df.drop("_up", "_down", *[f"{c}_{n}" for c in ("_up", "_down") for n in periods])
 
 
 def indicator_table(daily: DataFrame) -> DataFrame:
     """Every daily row with t, price, volume and the nine indicators (nulls during warm-up)."""
-    numbered = with_sma(with_row_number(daily))
-    return numbered.join(recursive_indicators(daily), ["series_id", "day"], "inner")
+    return with_rsi(with_ema(with_sma(with_row_number(daily))))
 
 
 def with_day_index(df: DataFrame) -> DataFrame:

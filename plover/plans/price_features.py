@@ -9,15 +9,18 @@ from plover.operators.prices import (
     PERIODS,
     daily_prices,
     day_gaps,
-    indicator_table,
     lagged_features,
     price_features as feature_rows,
     with_day_index,
+    with_ema,
+    with_row_number,
+    with_rsi,
+    with_sma,
 )
 from plover.operators.splits import stratified_draw
 from plover.plans.context import _remember
 from plover.session import warehouse_root
-from plover.sources.sinks import publish
+from plover.sources.sinks import replace_table
 from plover.sources.tables import read_price_bars
 
 SPLIT_SEED = 1
@@ -42,25 +45,25 @@ def load_daily_prices(spark: SparkSession, folder: str) -> DataFrame:
 def price_features(spark: SparkSession, folder: str) -> DataFrame:
     """SMA, EMA and RSI at 7, 14 and 21 rows with the day index; writes the feature table."""
     rows = features(spark, folder)
-    publish(rows, warehouse_root(spark), "price_features")
+    replace_table(rows, warehouse_root(spark), "price_features")
     return rows
 
 
 def price_sma(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing 7, 14 and 21 row means of price for every daily row."""
-    t = indicator_table(daily(spark, folder))
+    t = with_sma(with_row_number(daily(spark, folder)))
     return t.select("series_id", "day", "price", *[f"sma_{n}" for n in PERIODS])
 
 
 def price_ema(spark: SparkSession, folder: str) -> DataFrame:
     """Exponential means of price over 7, 14 and 21 rows for every daily row."""
-    t = indicator_table(daily(spark, folder))
+    t = with_ema(with_row_number(daily(spark, folder)))
     return t.select("series_id", "day", "price", *[f"ema_{n}" for n in PERIODS])
 
 
 def price_rsi(spark: SparkSession, folder: str) -> DataFrame:
     """Relative strength index over 7, 14 and 21 rows for every daily row."""
-    t = indicator_table(daily(spark, folder))
+    t = with_rsi(with_row_number(daily(spark, folder)))
     return t.select("series_id", "day", "price", *[f"rsi_{n}" for n in PERIODS])
 
 

@@ -20,7 +20,7 @@ from plover.operators.effects import (
 from plover.operators.splits import assign_folds
 from plover.plans.context import base_rows, holdout, test_rows, train_mean, train_rows
 from plover.session import warehouse_root
-from plover.sources.sinks import publish, publish_and_read
+from plover.sources.sinks import replace_and_read, replace_table
 
 RMSE_GOAL = 0.8649
 
@@ -33,7 +33,7 @@ SCORED = ["user_id", "item_id", "rating"]
 
 def build_rating_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the rating base table and return it as stored."""
-    return publish_and_read(base_rows(spark, folder), warehouse_root(spark), "rating_base")
+    return replace_and_read(base_rows(spark, folder), warehouse_root(spark), "rating_base")
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,8 +50,8 @@ def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     """Train and test rows with stratum; writes both tables and returns the flagged rows."""
     rows = holdout(spark, folder).select("user_id", "item_id", "rating", "stratum", "is_test")
     root = warehouse_root(spark)
-    publish(rows.where(~F.col("is_test")).drop("is_test"), root, "rating_train")
-    publish(rows.where(F.col("is_test")).drop("is_test"), root, "rating_test")
+    replace_table(rows.where(~F.col("is_test")).drop("is_test"), root, "rating_train")
+    replace_table(rows.where(F.col("is_test")).drop("is_test"), root, "rating_test")
     return rows
 
 
@@ -193,7 +193,7 @@ def rating_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
         r = _rmse_row(fn(spark, folder), name)
         rows = r if rows is None else rows.unionByName(r)
     board = rows.withColumn("meets_goal", F.col("rmse") < F.lit(RMSE_GOAL))
-    return publish_and_read(board.coalesce(1), warehouse_root(spark), "rating_leaderboard")
+    return replace_and_read(board.coalesce(1), warehouse_root(spark), "rating_leaderboard")
 
 
 def rmse_by_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from plover.operators.indexing import dense_index
 from plover.operators.sketches import distinct_per_key, heavy_keys, quartiles_per_key
 from plover.plans.context import base_rows, holdout, train_rows
 from plover.session import warehouse_root
-from plover.sources.sinks import publish_and_read
+from plover.sources.sinks import replace_and_read
 from plover.sources.tables import read_ratings
 
 MIN_SUPPORT = 30
@@ -332,13 +332,13 @@ PROFILE_TABLES = {
 def publish_profile_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write each profile listing or chart table under its name; list what was written.
 
-    Each table is written as a new version and counted as read back, so the
-    listing reports what a reader of the folder sees.
+    Each table takes the place of the last run's and is counted as read back, so
+    the listing reports what a reader of the folder sees.
     """
     root = warehouse_root(spark).rstrip("/") + "/profile"
     written = []
     for name, job in PROFILE_TABLES.items():
-        stored = publish_and_read(job(spark, folder), root, name)
+        stored = replace_and_read(job(spark, folder), root, name)
         written.append(stored.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows")))
     out = written[0]
     for w in written[1:]:

@@ -1,9 +1,12 @@
-"""Publishing result tables.
+"""Publishing tables.
 
-A table is published by writing a new folder ``<root>/<name>.<version>`` and
-never by overwriting an older one: readers take the newest, so a failed write never
-leaves a reader with a half-replaced table.  Each folder is a whole table that any
-parquet reader can read by itself.  Version names sort by time.
+A result table stands under a fixed name: ``<root>/<name>`` always holds the last
+run.  It is written elsewhere first and then put in place by renaming, so readers
+never find a part of it.  The table it replaces is moved to ``<root>/_replaced``,
+which readers of the root pass over; nothing there is removed.
+
+State that several steps build upon is written as versions ``<root>/<name>.<version>``
+instead, of which readers take the newest.  Version names sort by time.
 """
 
 from __future__ import annotations
@@ -70,7 +73,25 @@ def version_path(root: str, name: str, version: str) -> str:
     return f"{root.rstrip('/')}/{name}.{version}"
 
 
-def publish_and_read(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Publish df and return the table as read back from storage."""
-    path = publish(df, root, name)
-    return df.sparkSession.read.parquet(path)
+def replace_table(df: DataFrame, root: str, name: str) -> str:
+    """Make df the table ``name`` under root, in place of what an earlier run left there; return its path."""
+    root, version = root.rstrip("/"), new_version()
+    jvm = df.sparkSession.sparkContext._jvm
+    path, written, replaced = (jvm.org.apache.hadoop.fs.Path(f"{root}/{p}{name}") for p in ("", f"_new/{version}/", f"_replaced/{version}/"))
+    df.write.parquet(written.toString())
+    fs = path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    earlier = fs.exists(path)
+    if earlier:
+        fs.mkdirs(replaced.getParent())
+        if not fs.rename(path, replaced):
+            raise OSError(f"{path.toString()} cannot be replaced")
+    if not fs.rename(written, path):
+        if earlier:
+            fs.rename(replaced, path)
+        raise OSError(f"{written.toString()} cannot be moved to {path.toString()}")
+    return path.toString()
+
+
+def replace_and_read(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Replace the table and return it as read back; it can be read until the next run replaces it."""
+    return df.sparkSession.read.parquet(replace_table(df, root, name))

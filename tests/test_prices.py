@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pytest
 
+from plover.operators import prices
 from plover.operators.prices import daily_prices, indicator_table, price_features
 
 BARS = "series_id string, time_open timestamp, close double, volume double, recorded_at timestamp"
@@ -57,7 +59,10 @@ def _rsi(x, n):
     return out
 
 
-def test_indicators_match_loops(spark):
+@pytest.mark.parametrize("block", [256, 8])
+def test_indicators_match_loops(spark, monkeypatch, block):
+    """With each series in one block of rows, and in several."""
+    monkeypatch.setattr(prices, "BLOCK", block)
     bars = spark.createDataFrame(_bars(), BARS)
     table = {(r.series_id, r.day): r for r in indicator_table(daily_prices(bars)).collect()}
     daily = {}
