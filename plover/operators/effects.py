@@ -45,18 +45,25 @@ def effect_table(train: DataFrame, key: str, mu: float, shrinkage: float = 0.0,
     return stats.select(key, (F.col("residual_sum") / (F.col("n") + F.lit(float(shrinkage)))).alias(name))
 
 
-def attach_effect(rows: DataFrame, effects: DataFrame, key: str, name: str) -> DataFrame:
-    """Left-join one effect column onto rows; null keys match null keys, unseen values give 0.
+# Keys that may be null in a rating row; the ids of users and items never are.
+NULLABLE_KEYS = {"genres", "genre", "release_year", "rating_year"}
+
 
-    Keys that cannot be null join on plain equality, so the aggregate's
-    hash partitioning by key is reused and no extra shuffle is planned.
+def attach(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Left-join the one row that ``facts`` has for each key; a null key matches a null key.
+
+    Ids join on plain equality, so that rows which are already partitioned by the
+    id need no further shuffle.
     """
-    if not rows.schema[key].nullable or not effects.schema[key].nullable:
-        joined = rows.join(effects, key, "left")
-    else:
-        eff = effects.withColumnRenamed(key, "_eff_key")
-        joined = rows.join(eff, rows[key].eqNullSafe(eff["_eff_key"]), "left").drop("_eff_key")
-    return joined.withColumn(name, F.coalesce(F.col(name), F.lit(0.0)))
+    if key not in NULLABLE_KEYS:
+        return rows.join(facts, key, "left")
+    facts = facts.withColumnRenamed(key, "_fact_key")
+    return rows.join(facts, rows[key].eqNullSafe(facts["_fact_key"]), "left").drop("_fact_key")
+
+
+def attach_effect(rows: DataFrame, effects: DataFrame, key: str, name: str) -> DataFrame:
+    """Attach one effect column; unseen values give 0."""
+    return attach(rows, effects, key).withColumn(name, F.coalesce(F.col(name), F.lit(0.0)))
 
 
 def predict_additive(
@@ -82,22 +89,78 @@ def predict_additive(
     return out.select(*cols, "prediction")
 
 
-def predict_single_tag(train: DataFrame, test: DataFrame, mu: float | None = None) -> DataFrame:
-    """One prediction per (test rating, genre token): mu + b_genre.
+MODEL_KEYS = {
+    "global_mean": [],
+    "user": ["user_id"],
+    "item": ["item_id"],
+    "genres": ["genres"],
+    "release_year": ["release_year"],
+    "rating_year": ["rating_year"],
+    "all_effects": ["item_id", "user_id", "genres", "release_year", "rating_year"],
+    "item_user_genres": ["item_id", "user_id", "genres"],
+    "item_user": ["item_id", "user_id"],
+}
+SHRUNKEN = "item_user_regularized"
+SINGLE_GENRE = "single_genre"
+
+
+def predict_side_by_side(
+    train: DataFrame, test: DataFrame, mu: float, models: list[str], shrinkage: float = 0.0, kept: tuple[str, ...] = ("user_id", "item_id", "rating")
+) -> DataFrame:
+    """The ``kept`` columns of the test rows and one prediction column for each of ``models`` (``MODEL_KEYS`` or ``SHRUNKEN``).
 
-    b_genre is the mean residual over training rows expanded by genre.  The
-    residuals are first summed per whole genre string (few distinct values)
-    and only then expanded, so the training ratings are never exploded.
+    Each key's statistics are joined once and serve all models that use the key.
+    """
+    used = {m: MODEL_KEYS["item_user"] if m == SHRUNKEN else MODEL_KEYS[m] for m in models}
+    rows = test
+    for key in sorted({k for keys in used.values() for k in keys}):
+        stats = residual_stats(train, key, mu).withColumnsRenamed({"residual_sum": f"s_{key}", "n": f"n_{key}"})
+        rows = attach(rows, stats, key)
+
+    def prediction(model: str) -> Column:
+        lam = F.lit(float(shrinkage if model == SHRUNKEN else 0.0))
+        effects = [F.coalesce(F.col(f"s_{k}") / (F.col(f"n_{k}") + lam), F.lit(0.0)) for k in used[model]]
+        return reduce(lambda total, effect: total + effect, effects, F.lit(mu))
+
+    return rows.select(*kept, *[prediction(m).alias(m) for m in models])
+
+
+def genre_effects(train: DataFrame, mu: float) -> DataFrame:
+    """(genre, b_genre): mean residual over training rows expanded by genre.
+
+    Residuals are first summed per whole genre string, of which there are few, so
+    the training ratings are never expanded.
     """
-    mu = mean_rating(train) if mu is None else mu
     per_string = residual_stats(train, "genres", mu)
-    per_genre = (
-        per_string.select(F.explode(genre_tokens(F.col("genres"))).alias("genre"), "residual_sum", "n")
-        .groupBy("genre")
-        .agg((F.sum("residual_sum") / F.sum("n")).alias("b_genre"))
-    )
+    expanded = per_string.select(F.explode(genre_tokens(F.col("genres"))).alias("genre"), "residual_sum", "n")
+    return expanded.groupBy("genre").agg((F.sum("residual_sum") / F.sum("n")).alias("b_genre"))
+
+
+def score_side_by_side(train: DataFrame, test: DataFrame, mu: float, shrinkage: float) -> DataFrame:
+    """(model, rmse, n_scored) of every effect model, in one pass over the test rows.
+
+    A rating counts once for each genre of its film under ``SINGLE_GENRE``.  The
+    squared errors of a genre string follow from the number, sum and sum of squares
+    of its genres' effects, so the test rows are not expanded either.
+    """
+    models = [*MODEL_KEYS, SHRUNKEN]
+    strings = test.select("genres").distinct()
+    tokens = attach_effect(strings.select("genres", F.explode(genre_tokens(F.col("genres"))).alias("genre")), genre_effects(train, mu), "genre", "b_genre")
+    b = F.col("b_genre")
+    sums = tokens.groupBy("genres").agg(F.count("*").alias("_n"), F.sum(b).alias("_b"), F.sum(b * b).alias("_bb"))
+    rows = predict_side_by_side(train, attach(test, sums, "genres"), mu, models, shrinkage, ("rating", "_n", "_b", "_bb"))
+    apart = F.lit(mu) - F.col("rating")
+    errors = {m: (F.sum((F.col(m) - F.col("rating")) ** 2), F.count(m)) for m in models}
+    errors[SINGLE_GENRE] = F.sum(F.col("_n") * apart * apart + 2 * apart * F.col("_b") + F.col("_bb")), F.coalesce(F.sum("_n"), F.lit(0))
+    scores = [F.struct(F.lit(m).alias("model"), F.sqrt(F.try_divide(e, n)).alias("rmse"), n.alias("n_scored")) for m, (e, n) in errors.items()]
+    return rows.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
+
+
+def predict_single_tag(train: DataFrame, test: DataFrame, mu: float | None = None) -> DataFrame:
+    """One prediction per (test rating, genre token): mu + b_genre."""
+    mu = mean_rating(train) if mu is None else mu
     expanded = test.select("user_id", "item_id", "rating", F.explode(genre_tokens(F.col("genres"))).alias("genre"))
-    scored = attach_effect(expanded, per_genre, "genre", "b_genre")
+    scored = attach_effect(expanded, genre_effects(train, mu), "genre", "b_genre")
     return scored.select("user_id", "item_id", "genre", "rating", (F.lit(mu) + F.col("b_genre")).alias("prediction"))
 
 

@@ -14,6 +14,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +39,16 @@ def quartiles_per_key(df: DataFrame, key: str, value: str, min_rows: int, accura
     )
 
 
+TRACKED_KEYS = 20_000  # a key's estimated count is off by at most about 2 in 10,000 of all rows
+
+
 def heavy_keys(df: DataFrame, key: str, share: float, out: str = "est_count") -> DataFrame:
-    """(key, count) for keys holding at least ``share`` of all rows.
+    """(key, estimated count) for keys that hold about ``share`` of all rows or more.
 
-    The threshold needs the total row count, a single number; the per-key
-    counts are then filtered where they were aggregated.
+    One aggregate with a sketch of the most frequent keys and the number of rows.
+    Keys below 95 % of the share are left out, so that errors cost no key above it.
     """
-    total = df.count()
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(out))
-    return counts.where(F.col(out) >= F.lit(share * total))
+    least = 0.95 * share
+    top = F.expr(f"approx_top_k(`{key}`, {math.ceil(1 / least)}, {TRACKED_KEYS})")
+    found = df.agg(top.alias("top"), F.count("*").alias("n")).select("n", F.inline("top").alias("item", "count"))
+    return found.where((F.col("count") >= F.col("n") * least) & F.col("item").isNotNull()).select(F.col("item").alias(key), F.col("count").alias(out))

@@ -13,8 +13,10 @@ from plover.operators.effects import (
     mark_lowest,
     pair_statistics,
     predict_additive,
+    predict_side_by_side,
     predict_single_tag,
     residual_stats as residual_stats_by_key,
+    score_side_by_side,
     shrinkage_rmse,
 )
 from plover.operators.splits import assign_folds
@@ -164,35 +166,11 @@ def effects_regularized(spark: SparkSession, folder: str, shrinkage: float | Non
     return _predict(spark, folder, ["item_id", "user_id"], lam)
 
 
-def _rmse_row(predictions: DataFrame, model: str) -> DataFrame:
-    err = F.col("prediction") - F.col("rating")
-    return predictions.agg(
-        F.lit(model).alias("model"),
-        F.sqrt(F.avg(err * err)).alias("rmse"),
-        F.count(F.lit(1)).alias("n_scored"),
-    )
-
-
 def rating_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """RMSE of every effect model on the holdout against the goal; writes the table."""
-    models = {
-        "global_mean": predict_global_mean,
-        "user": effect_user,
-        "item": effect_item,
-        "genres": effect_tag_set,
-        "single_genre": effect_single_tag,
-        "release_year": effect_release_year,
-        "rating_year": effect_rating_year,
-        "all_effects": effects_all,
-        "item_user_genres": effects_item_user_tags,
-        "item_user": effects_item_user,
-        "item_user_regularized": effects_regularized,
-    }
-    rows = None
-    for name, fn in models.items():
-        r = _rmse_row(fn(spark, folder), name)
-        rows = r if rows is None else rows.unionByName(r)
-    board = rows.withColumn("meets_goal", F.col("rmse") < F.lit(RMSE_GOAL))
+    mu, lam = train_mean(spark, folder), best_shrinkage(spark, folder)
+    board = score_side_by_side(train_rows(spark, folder), test_rows(spark, folder), mu, lam)
+    board = board.withColumn("meets_goal", F.col("rmse") < F.lit(RMSE_GOAL))
     return replace_and_read(board.coalesce(1), warehouse_root(spark), "rating_leaderboard")
 
 
@@ -201,15 +179,8 @@ def rmse_by_model(spark: SparkSession, folder: str) -> DataFrame:
 
     A null prediction is an error, not skipped.
     """
-    preds = {
-        "global_mean": predict_global_mean,
-        "user": effect_user,
-        "item": effect_item,
-        "item_user": effects_item_user,
-    }
-    wide = test_rows(spark, folder).select(*SCORED)
-    for name, fn in preds.items():
-        wide = wide.join(fn(spark, folder).select("user_id", "item_id", F.col("prediction").alias(name)), ["user_id", "item_id"], "left")
+    preds = ["global_mean", "user", "item", "item_user"]
+    wide = predict_side_by_side(train_rows(spark, folder), test_rows(spark, folder), train_mean(spark, folder), preds)
     aggs = []
     for name in preds:
         err = F.col(name) - F.col("rating")

@@ -13,7 +13,7 @@ Both are plain Spark scans split across tasks by file block:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.functions.lines import PARSED_FIELDS, parse_rating_line
@@ -38,13 +38,13 @@ def read_catalog_records(spark: SparkSession, path: str) -> DataFrame:
     return catalog_rows(lines).select("item_id", "title", "genres", "reason")
 
 
-def read_price_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def read_price_csv(spark: SparkSession, path: str, columns: list[str] | None = None, schema: str = SCHEMAS[PRICE_BARS]) -> DataFrame:
     """Price bars from ``;``-separated files with a header, typed by the declared schema.
 
     Rows that do not fit the schema fail the read rather than becoming nulls.
     """
     df = (
-        spark.read.schema(SCHEMAS[PRICE_BARS])
+        spark.read.schema(schema)
         .option("header", "true")
         .option("sep", ";")
         .option("mode", "FAILFAST")
@@ -54,10 +54,19 @@ def read_price_csv(spark: SparkSession, path: str, columns: list[str] | None = N
     return df.select(*columns) if columns else df
 
 
+SERIES_FOLDER = "series"
+
+
+def series_folder(series_id: Column) -> Column:
+    """The value that names the folder of a series: hex digits after an x, as folder names hold no empty or reserved values."""
+    return F.concat(F.lit("x"), F.hex(F.encode(series_id, "UTF-8")))
+
+
 def read_price_files(spark: SparkSession, path: str) -> DataFrame:
-    """(series_id, day, price, volume) per line of price files kept in one folder ``series_id=<id>`` per series.
+    """(series_id, day, price, volume) per line of price files in one folder ``series=<series_folder(id)>`` per series.
 
-    Repeats, revisions and rows with empty fields stay.
+    Repeats, revisions and rows with empty fields stay, and any series id comes back exactly.
     """
-    bars = read_price_csv(prepare(spark), path)
-    return bars.select("series_id", F.to_date("time_open").alias("day"), F.col("close").alias("price"), "volume")
+    bars = read_price_csv(prepare(spark), path, schema=SCHEMAS[PRICE_BARS].replace("series_id", SERIES_FOLDER))
+    series = F.decode(F.unhex(F.substring(SERIES_FOLDER, 2, 1 << 30)), "UTF-8").alias("series_id")
+    return bars.select(series, F.to_date("time_open").alias("day"), F.col("close").alias("price"), "volume")

@@ -1,11 +1,8 @@
 """Reading text members of a folder of zip archives in parallel.
 
-Archives are listed and loaded by Spark's ``binaryFile`` source, one row
-(and so one task's input) per archive; a task opens its archive with
-``zipfile`` and emits the lines of the members whose names match a glob,
-in chunks, so the lines never pass through the driver.  An archive is
-read whole into the task's memory, so archives should stay well under the
-2 GB limit of one binary row; many archives spread over many tasks.
+Spark lists the archives; a task opens each of its archives once and streams the
+lines of the members whose names match a glob, in chunks, so neither an archive
+nor a member is ever held whole.
 
 Rating records are ``user_id::item_id::rating::ts`` and are parsed with
 the same rules as delivered rating lines; catalog records are
@@ -19,9 +16,10 @@ import io
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import count, islice
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.functions.lines import parse_rating_line, strip_blanks
@@ -31,75 +29,77 @@ LINES_SCHEMA = "archive string, member string, line_no long, line string"
 CHUNK_LINES = 100_000
 
 
-def _member_lines(pattern: str):
+def _open(path: str):
+    """A seekable file in a folder that tasks see, or in another store that Arrow reads, such as HDFS or S3."""
+    from pyarrow.fs import FileSystem
+
+    if path.startswith("file:"):
+        return open("/" + path.removeprefix("file:").lstrip("/"), "rb")
+    files, name = FileSystem.from_uri(path)
+    return files.open_input_file(name)
+
+
+def _member_lines(patterns: list[str]):
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    for name in archive.namelist():
-                        if not fnmatch.fnmatch(name, pattern):
-                            continue
-                        text = archive.read(name).decode("utf-8", errors="replace")
-                        lines = text.split("\n")
-                        if lines and lines[-1] == "":
-                            lines.pop()
-                        for start in range(0, len(lines), CHUNK_LINES):
-                            part = lines[start : start + CHUNK_LINES]
-                            yield pd.DataFrame(
-                                {
-                                    "archive": path,
-                                    "member": name,
-                                    "line_no": range(start + 1, start + 1 + len(part)),
-                                    "line": part,
-                                }
-                            )
+        for path in (p for pdf in batches for p in pdf["path"]):
+            with _open(path) as file, zipfile.ZipFile(file) as archive:
+                for name in archive.namelist():
+                    if not any(fnmatch.fnmatch(name, p) for p in patterns):
+                        continue
+                    with archive.open(name) as member:
+                        lines = io.TextIOWrapper(member, "utf-8", "replace", newline="\n")
+                        for start in count(1, CHUNK_LINES):
+                            part = [line.removesuffix("\n") for line in islice(lines, CHUNK_LINES)]
+                            if not part:
+                                break
+                            yield pd.DataFrame({"archive": path, "member": name, "line_no": range(start, start + len(part)), "line": part})
 
     return extract
 
 
-def member_lines(spark: SparkSession, folder: str, member_glob: str, archive_glob: str = "*.zip") -> DataFrame:
-    """(archive, member, line_no, line) for every line of every matching member."""
+def member_lines(spark: SparkSession, folder: str, *member_globs: str, archive_glob: str = "*.zip") -> DataFrame:
+    """(archive, member, line_no, line) for every line of every member that matches one of the globs."""
     ship_by_value(sys.modules[__name__])
     files = spark.read.format("binaryFile").option("pathGlobFilter", archive_glob).load(folder)
-    return files.select("path", "content").mapInPandas(_member_lines(member_glob), LINES_SCHEMA)
+    return files.select("path").mapInPandas(_member_lines(list(member_globs)), LINES_SCHEMA)
 
 
-def rating_rows(lines: DataFrame) -> DataFrame:
-    """Typed rating fields and the rejection reason (null when good) per line."""
-    p = parse_rating_line(F.col("line"))
-    return lines.select("archive", "member", "line_no", *[p[c].alias(c) for c in ("user_id", "item_id", "rating", "ts", "reason")])
+def rating_fields() -> dict[str, Column]:
+    """Typed rating fields of a line and the reason it is rejected (null when good)."""
+    parsed = parse_rating_line(F.col("line"))
+    return {c: parsed[c] for c in ("user_id", "item_id", "rating", "ts", "reason")}
 
 
 CATALOG_RECORD = r"^([0-9]+)::(.*)::([^:]*)$"
 
 
-def catalog_rows(lines: DataFrame) -> DataFrame:
-    """(item_id, title, genres, reason) per catalog line; reason 'fields' when the record does not match."""
+def catalog_fields() -> dict[str, Column]:
+    """Typed catalog fields of a line; reason 'fields' when the record does not match."""
     text = strip_blanks(F.col("line"))
     ok = text.rlike(CATALOG_RECORD)
-    return lines.select(
-        "archive",
-        "member",
-        "line_no",
-        F.when(ok, F.regexp_extract(text, CATALOG_RECORD, 1).try_cast("bigint")).alias("item_id"),
-        F.when(ok, F.regexp_extract(text, CATALOG_RECORD, 2)).alias("title"),
-        F.when(ok, F.regexp_extract(text, CATALOG_RECORD, 3)).alias("genres"),
-        F.when(~ok, F.lit("fields")).alias("reason"),
-    )
+    part = {name: F.when(ok, F.regexp_extract(text, CATALOG_RECORD, i)) for i, name in enumerate(("item_id", "title", "genres"), 1)}
+    return part | {"item_id": part["item_id"].try_cast("bigint"), "reason": F.when(~ok, F.lit("fields"))}
+
+
+def catalog_rows(lines: DataFrame) -> DataFrame:
+    """(archive, member, line_no, item_id, title, genres, reason) per catalog line."""
+    return lines.select("archive", "member", "line_no", *[c.alias(n) for n, c in catalog_fields().items()])
 
 
 def scan_zip_archives(spark: SparkSession, folder: str, ratings_member: str = "*ratings.dat", catalog_member: str = "*movies.dat") -> DataFrame:
-    """Typed rating and catalog rows from every archive in folder, tagged by kind.
+    """Typed rating and catalog rows from every archive in folder, tagged by kind, in one pass.
 
     Columns: kind ('rating' or 'catalog'), archive, member, line_no, user_id,
     item_id, rating, ts, title, genres, reason.
     """
-    ratings = rating_rows(member_lines(spark, folder, ratings_member)).select(
-        F.lit("rating").alias("kind"), "archive", "member", "line_no", "user_id", "item_id", "rating", "ts",
-        F.lit(None).cast("string").alias("title"), F.lit(None).cast("string").alias("genres"), "reason",
-    )
-    catalog = catalog_rows(member_lines(spark, folder, catalog_member)).select(
-        F.lit("catalog").alias("kind"), "archive", "member", "line_no", F.lit(None).cast("bigint").alias("user_id"), "item_id",
-        F.lit(None).cast("double").alias("rating"), F.lit(None).cast("bigint").alias("ts"), "title", "genres", "reason",
-    )
-    return ratings.unionByName(catalog)
+    lines = member_lines(spark, folder, ratings_member, catalog_member)
+    is_rating = F.col("member").rlike(fnmatch.translate(ratings_member))
+    rating, catalog = rating_fields(), catalog_fields()
+
+    def field(name: str) -> Column:
+        value = F.when(is_rating, rating[name]) if name in rating else F.when(~is_rating, catalog[name])
+        return (value.otherwise(catalog[name]) if name in rating and name in catalog else value).alias(name)
+
+    names = ["user_id", "item_id", "rating", "ts", "title", "genres", "reason"]
+    kind = F.when(is_rating, "rating").otherwise("catalog").alias("kind")
+    return lines.select(kind, "archive", "member", "line_no", *map(field, names))

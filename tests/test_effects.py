@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from plover.operators.effects import pair_statistics, predict_additive, shrinkage_rmse
+from plover.plans import rating_models
 
 TRAIN = [(1, 10, 4.0), (1, 11, 3.0), (2, 10, 5.0), (2, 12, 2.0), (3, 11, 1.0), (3, 12, 4.5)]
 TEST = [(1, 12, 3.5), (2, 11, 4.0), (9, 10, 3.0), (3, 99, 2.0)]
@@ -52,3 +55,25 @@ def test_shrinkage_tends_to_global_mean(spark):
     mu = sum(r for _, _, r in TRAIN) / len(TRAIN)
     big = predict_additive(train, test, ["item_id", "user_id"], shrinkage=1e9).collect()
     assert all(abs(r.prediction - mu) < 1e-6 for r in big)
+
+
+def test_leaderboard_scores_each_models_own_predictions(spark, sf0001):
+    """The one-pass scores against the prediction tables, and the best lambda against its neighbours."""
+    jobs = {
+        "global_mean": rating_models.predict_global_mean, "user": rating_models.effect_user, "item": rating_models.effect_item,
+        "genres": rating_models.effect_tag_set, "single_genre": rating_models.effect_single_tag,
+        "release_year": rating_models.effect_release_year, "rating_year": rating_models.effect_rating_year,
+        "all_effects": rating_models.effects_all, "item_user_genres": rating_models.effects_item_user_tags,
+        "item_user": rating_models.effects_item_user, "item_user_regularized": rating_models.effects_regularized,
+    }
+    board = {r.model: r for r in rating_models.rating_leaderboard(spark, sf0001).collect()}
+    assert board.keys() == jobs.keys()
+    for name, job in jobs.items():
+        errors = np.array([r.prediction - r.rating for r in job(spark, sf0001).collect()])
+        assert board[name].n_scored == len(errors)
+        assert abs(board[name].rmse - np.sqrt(np.mean(errors**2))) < 1e-9
+        assert board[name].meets_goal == (board[name].rmse < 0.8649)
+    lam = rating_models.best_shrinkage(spark, sf0001)
+    for other in (lam + 0.1, max(lam - 0.1, 0.0)):
+        errors = [r.prediction - r.rating for r in rating_models.effects_regularized(spark, sf0001, other).collect()]
+        assert board["item_user_regularized"].rmse <= np.sqrt(np.mean(np.square(errors))) + 1e-12

@@ -6,7 +6,14 @@ import os
 import tempfile
 
 from plover.sources.tables import read_films, read_price_bars, read_ratings
-from plover.sources.text_files import read_catalog_records, read_price_csv, read_price_files, read_rating_records
+from plover.sources.text_files import (
+    SERIES_FOLDER,
+    read_catalog_records,
+    read_price_csv,
+    read_price_files,
+    read_rating_records,
+    series_folder,
+)
 
 
 def test_rating_records_round_trip(spark, sf0001):
@@ -44,12 +51,13 @@ def test_price_csv_round_trip(spark, sf0001):
 def test_price_files_keep_series_and_empty_fields(spark):
     folder = os.path.join(tempfile.mkdtemp(prefix="text-", dir="/tmp"), "prices")
     # Made-up series ids that differ only in case, blanks or signs.
-    ids = ["a", "A", "a ", " a", "007", "7", "x/y=z;%41", "é"]
+    ids = ["a", "A", "a ", " a", "007", "7", "x/y=z;%41", "é", "", "__HIVE_DEFAULT_PARTITION__", "null"]
     rows = [(i, float(k) / 3, None if k % 2 else 0.1) for k, i in enumerate(ids)] + [("a", None, 1e300)] * 2
     bars = spark.createDataFrame(rows, "series_id string, close double, volume double").selectExpr(
         "series_id", *[f"timestamp'2020-01-02 23:59:59' as {c}" for c in ("time_open", "time_close", "time_high", "time_low")],
         "1.5D as open", "2D as high", "1D as low", "close", "volume", "cast(null as double) as market_cap", "timestamp'2020-01-03' as recorded_at",
     )
-    bars.write.partitionBy("series_id").option("header", "true").option("sep", ";").csv(folder)
+    bars = bars.withColumn(SERIES_FOLDER, series_folder(bars["series_id"])).drop("series_id")
+    bars.write.partitionBy(SERIES_FOLDER).option("header", "true").option("sep", ";").csv(folder)
     got = [(r.series_id, r.price, r.volume) for r in read_price_files(spark, folder).where("day = date'2020-01-02'").collect()]
     assert sorted(got, key=repr) == sorted(rows, key=repr)
