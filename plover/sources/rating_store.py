@@ -15,7 +15,7 @@ disappear from the rating table or from a batch stay merged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.functions.lines import parse_rating_line
@@ -46,6 +46,11 @@ EMPTY = {
 }
 
 
+def content_sum(*columns: str) -> Column:
+    """Aggregate that tells tables apart whatever the order of their rows; repeated rows count each time."""
+    return (F.sum(F.xxhash64(*columns).cast("decimal(20,0)")) % (1 << 62)).cast("long")
+
+
 class RatingStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -63,7 +68,7 @@ class RatingStore:
     def merge_table(self, ratings: DataFrame) -> bool:
         """Merge an existing rating table; False when it is the one merged last."""
         ratings = ratings.select(*RATING_COLUMNS)
-        seed = ratings.agg(F.count(F.lit(1)).alias("n_rows"), F.bit_xor(F.xxhash64(*RATING_COLUMNS)).alias("content"))
+        seed = ratings.agg(F.count(F.lit(1)).alias("n_rows"), content_sum(*RATING_COLUMNS).alias("content"))
         seed = self.spark.createDataFrame(seed.collect(), EMPTY[SEED])  # one row
         if self.table(SEED).collect() == seed.collect():
             return False
@@ -78,7 +83,7 @@ class RatingStore:
         """Merge the batches that hold lines not merged before; False when there are none."""
         merged = self.table(BATCHES)
         found = lines.groupBy("batch_id").agg(
-            F.count(F.lit(1)).alias("n_lines"), F.bit_xor(F.xxhash64("line_no", "line")).alias("content")
+            F.count(F.lit(1)).alias("n_lines"), content_sum("line_no", "line").alias("content")
         )
         known = found.join(merged, found.columns, "left_semi").select("batch_id")
         fresh = lines.join(known, "batch_id", "left_anti")

@@ -126,3 +126,11 @@ def test_price_stream_applies_late_revisions(spark, sf0001):
     want = price_features(daily_prices(bars))
     cols = want.columns
     assert sorted(got.select(*cols).collect()) == sorted(want.collect())
+
+
+def test_repeated_rows_that_change_are_merged_again(spark, tmp_path):
+    store = RatingStore(spark, f"{tmp_path}/store")
+    for film, new in ((10, True), (10, False), (11, True)):
+        rows = [(1, film, 4.0, 1_000_000_000)] * 2 + [(2, 12, 3.0, 1_000_000_000)]
+        assert store.merge_table(spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long")) == new
+    assert {r.item_id for r in store.ratings().collect()} == {10, 11, 12}
