@@ -2,8 +2,10 @@
 
 A page is cut into blocks at block-level tags.  The first pass judges each block
 by itself: blocks inside page furniture or full of links are boilerplate, long
-ones with many stop words are content, and the rest stays open.  In the second
-pass open blocks take the label of the nearest decided neighbours.
+ones with many stop words are content, and the rest stays open.  On a page in a
+language without listed stop words, length alone decides.  In the second pass
+open blocks take the label of the nearest decided neighbours, of which page
+furniture is none: it says nothing about the text beside it.
 """
 
 from __future__ import annotations
@@ -51,6 +53,11 @@ FURNITURE_NAME = re.compile(
     r"respond|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|tags|toolbar|widgets?)(?:$|[\s_\d-])",
     re.I,
 )
+# Class names that say an element holds the text, and endings that make a name tell how the page is laid out.
+TEXT_NAME = re.compile(r"(?:^|[_-])(?:article|body|content|entry|main|post|story|text)(?:$|[_-])", re.I)
+LAYOUT_NAME = re.compile(r"[_-](?:left|right|both|none|open|closed|enabled|disabled|on|off|visible|active)$", re.I)
+# Characters of scripts that write a word in one or two of them.
+DENSE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/<>]*+)(?P<rest>(?>[^>\"']+|\"[^\"]*\"|'[^']*'|[\"'])*+)>", re.S
 )
@@ -60,6 +67,19 @@ HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|di
 NAMED_LEVEL, FURNITURE_LEVEL, HIDDEN_LEVEL = 1, 2, 3
 
 
+def names_furniture(names: str) -> bool:
+    """Whether class, id and role mark an element as page furniture.
+
+    Beside a name for the text, a name such as ``comments-open`` or
+    ``sidebar-right`` only tells how the page is laid out.
+    """
+    if not FURNITURE_NAME.search(names):
+        return False
+    marks = [n for n in names.split() if FURNITURE_NAME.search(n)]
+    holds_text = any(TEXT_NAME.search(n) for n in names.split() if n not in marks)
+    return not holds_text or not all(LAYOUT_NAME.search(n) for n in marks)
+
+
 @dataclass
 class Block:
     text: str
@@ -167,13 +187,13 @@ def blocks_of(html: str, wrappers: int = 0) -> tuple[list[Block], int | None]:
             block = next(i for i in range(len(stack) - 1, -1, -1) if stack[i].tag not in INLINE)
             if stack[block].tag == tag:
                 del stack[block:]
-        named = FURNITURE_NAME.search(" ".join(x for y in NAMED.findall(m["rest"]) for x in y)) if m["rest"] else None
+        named = bool(m["rest"]) and names_furniture(" ".join(x for y in NAMED.findall(m["rest"]) for x in y))
         around = stack[-1]
         element = Element(tag, article=around.article, wrappers=around.wrappers)
         if tag in ARTICLE and around.level <= NAMED_LEVEL:
             if not around.level or tag == "main" or around.wrappers <= wrappers:
                 articles += 1
-                element.article, element.resets, named = articles, True, None
+                element.article, element.resets, named = articles, True, False
             else:
                 refused = min(refused or around.wrappers, around.wrappers)
         if m["rest"] and HIDDEN.search(m["rest"]):
@@ -190,14 +210,23 @@ def blocks_of(html: str, wrappers: int = 0) -> tuple[list[Block], int | None]:
     return blocks, refused
 
 
-def first_pass(block: Block) -> bool | None:
+def is_long(text: str) -> bool:
+    return len(text) + 2 * len(DENSE.findall(text)) >= MIN_CHARS
+
+
+def has_stop_words(text: str) -> bool:
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= MIN_STOP_SHARE * len(words)
+
+
+def first_pass(blocks: list[Block]) -> list[bool | None]:
     """True for content, False for boilerplate, None where the block alone does not tell."""
-    if block.furniture or block.linked > MAX_LINK_SHARE * len(block.text):
-        return False
-    if len(block.text) < MIN_CHARS:
-        return None
-    words = block.text.lower().split()
-    return True if sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= MIN_STOP_SHARE * len(words) else None
+    labels: list[bool | None] = [False if b.furniture or b.linked > MAX_LINK_SHARE * len(b.text) else None for b in blocks]
+    long = [i for i, b in enumerate(blocks) if labels[i] is None and is_long(b.text)]
+    known = [i for i in long if has_stop_words(blocks[i].text)]
+    for i in known or long:
+        labels[i] = True
+    return labels
 
 
 def main_text(html: str | None) -> str:
@@ -217,14 +246,14 @@ def second_pass(blocks: list[Block]) -> str:
     """The text of the blocks that are content, by themselves or by their neighbours."""
     if any(b.article and not b.furniture for b in blocks):
         blocks = [b for b in blocks if b.article]
-    labels = [first_pass(b) for b in blocks]
-    # distance to and label of the nearest decided block on either side; furniture inside an article decides nothing
+    labels = first_pass(blocks)
+    # distance to and label of the nearest decided block on either side
     sides = []
     for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
         near: list[tuple[int, bool] | None] = [None] * len(blocks)
         last = None
         for i in order:
-            if labels[i] is not None and not (blocks[i].article and blocks[i].furniture):
+            if labels[i] is not None and not blocks[i].furniture:
                 last = i
             elif last is not None:
                 near[i] = (abs(i - last), labels[last])
@@ -233,7 +262,7 @@ def second_pass(blocks: list[Block]) -> str:
     for block, label, *near in zip(blocks, labels, *sides, strict=True):
         if label is None:
             found = [x for x in near if x]
-            label = max(found, key=lambda x: (-x[0], x[1]))[1] if found else bool(block.article) or len(block.text) >= MIN_CHARS
+            label = max(found, key=lambda x: (-x[0], x[1]))[1] if found else bool(block.article)
         if label:
             kept.append(block.text)
     return " ".join(kept)

@@ -206,6 +206,9 @@ def test_quality_scores(spark, texts):
 
 
 LONG = "This is the first paragraph of the article and it has more than enough of the usual words to be content."
+RUSSIAN = "Учёные нашли новый способ очищать воду в реках, и он стоит намного меньше прежнего, сообщает городская газета."
+CHINESE = "研究人员发现了一种净化河水的新方法，其成本远低于以前的方法，当地报纸今天报道了这一消息，并介绍了详细情况。"
+ITALIAN = "Gli studiosi hanno trovato un modo nuovo di pulire i fiumi, che costa molto meno di quello usato finora in città."
 PAGES = [
     (None, ""),
     ("", ""),
@@ -229,6 +232,13 @@ PAGES = [
     (f"<div class='sidebar-right'><article><p>{LONG}</p></article><div class='related'><article>{LONG} x</article></div></div>", LONG),
     (f"<div class='sidebar-right'><main><p>{LONG}</p></main></div><p>{LONG} x</p>", LONG),
     (f"<div><p>{LONG}</p></div><div class='comments'><article><p>{LONG} x</p></article></div>", LONG),
+    *((f"<div class='{name}'><p>{LONG}</p><div class='comment-body text'><p>{LONG} x</p></div></div>", LONG)
+      for name in ("content-area sidebar-right", "post comments-open", "entry share-enabled")),
+    (f"<div><p>{LONG}</p></div><div class='post comments'><p>{LONG} x</p></div>", LONG),
+    # languages without listed stop words, in plain elements between menus and comments
+    *((f"<div class='menu'><a href=x>A</a></div><div><h1>{text[:9]}</h1><p>{text}</p><p>{text[:20]}</p></div>"
+       f"<div class='comments'><p>{text}</p></div><footer>{text}</footer>", f"{text[:9].strip()} {text} {text[:20].strip()}")
+      for text in (RUSSIAN, CHINESE, ITALIAN)),
 ]
 
 
