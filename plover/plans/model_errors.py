@@ -2,39 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.functions.lines import parse_rating_line
 from plover.operators.effects import attach, mean_rating, predict_side_by_side, residual_stats
+from plover.operators.indexing import place_in_order
 from plover.plans.context import base_rows, stage, test_rows, train_mean, train_rows
 from plover.sources.tables import read_rating_lines
 
-ID_RANGE = 10_000
-
 
 def _root_mean_square(error: Column) -> Column:
     return F.sqrt(F.avg(error * error))
 
 
 def activity_deciles(users: DataFrame) -> DataFrame:
-    """Add decile 1 to 10 to rows (user_id, activity), which are ordered by activity and then user_id.
-
-    Users are numbered within one activity and a short range of ids, and shifted by
-    the numbers of users before, so that no task sorts them all.
-    """
-    users = users.withColumn("_range", F.floor(F.col("user_id") / ID_RANGE))
-    ranges = users.groupBy("activity", "_range").agg(F.count("*").alias("_n"))
-    lower = ranges.groupBy("activity").agg(F.sum("_n").alias("_all"))
-    # one row for each number of ratings that some user has
-    lower = lower.select("activity", F.sum("_all").over(Window.orderBy("activity").rowsBetween(Window.unboundedPreceding, -1)).alias("_lower"))
-    before = F.sum("_n").over(Window.partitionBy("activity").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = ranges.withColumn("_before", before).join(lower, "activity")
-    start = F.coalesce("_lower", F.lit(0)) + F.coalesce("_before", F.lit(0))
-    place = F.row_number().over(Window.partitionBy("activity", "_range").orderBy("user_id")) - 1
-    placed = users.withColumn("_place", place).join(offsets.select("activity", "_range", start.alias("_start")), ["activity", "_range"])
-    decile = F.floor(10 * (F.col("_start") + F.col("_place")) / F.lit(users.count())) + 1
-    return placed.select("user_id", "activity", decile.cast("int").alias("decile"))
+    """Add decile 1 to 10 to rows (user_id, activity), which are ordered by activity and then user_id."""
+    decile = F.floor(10 * F.col("place") / F.lit(users.count())) + 1
+    return place_in_order(users, "activity", "user_id").select("user_id", "activity", decile.cast("int").alias("decile"))
 
 
 def per_user_effect_rmse(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plover.operators.backtest import yearly_backtest
 from plover.operators.prices import (
+    INDICATORS,
     PERIODS,
     daily_prices,
     day_gaps,
     lagged_features,
     price_features as feature_rows,
+    series_window,
     with_day_index,
     with_ema,
     with_row_number,
@@ -77,6 +80,13 @@ def lagged_price_features(spark: SparkSession, folder: str) -> DataFrame:
     return lagged_features(daily(spark, folder))
 
 
+def price_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of each year's price forecasts, fitted on earlier years only, beside that of repeating the last price."""
+    prices = _remember(spark, ("daily_prices", folder), lambda: daily(spark, folder))
+    last = prices.select("series_id", "day", F.lag("price").over(series_window()).alias("last_price"))
+    return yearly_backtest(lagged_features(prices).join(last, ["series_id", "day"]), ["prev_volume", *INDICATORS, "day_index"])
+
+
 def price_day_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per series: span, missing days, longest gap, revised days and null closes."""
     bars = read_price_bars(spark, folder)

@@ -158,3 +158,22 @@ FROM train"""
 STREAM_ITEM_STATS_SQL = (
     "WITH" + BASE_ROWS_CTE + "\nSELECT item_id, count(*) AS n_ratings, avg(rating) AS mean_rating FROM base GROUP BY item_id"
 )
+
+SIMILAR_ITEMS_SQL = (
+    "WITH"
+    + BASE_ROWS_CTE
+    + """,
+sums AS (
+  SELECT x.item_id, y.item_id AS similar_item_id, count(*) AS n, sum(x.rating) AS a, sum(y.rating) AS b,
+         sum(x.rating * x.rating) AS aa, sum(y.rating * y.rating) AS bb, sum(x.rating * y.rating) AS ab
+  FROM base x JOIN base y ON x.user_id = y.user_id AND x.item_id <> y.item_id
+  GROUP BY ALL HAVING count(*) > 30
+),
+scored AS (
+  SELECT *, (n * ab - a * b) / sqrt((n * aa - a * a) * (n * bb - b * b)) AS similarity
+  FROM sums WHERE n * aa > a * a AND n * bb > b * b
+)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, similar_item_id) AS INTEGER) AS rank,
+       similar_item_id, similarity, n AS n_common
+FROM scored QUALIFY rank <= 10"""
+)
