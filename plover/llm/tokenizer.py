@@ -37,6 +37,7 @@ CACHED_WORDS = 100_000
 CACHED_VARIANTS = 100_000  # words with skipped candidates
 CACHED_LENGTH = 48
 SHORT_WORD = 64
+ROWS_AT_ONCE = 1_000  # rows of tokens that a worker holds before it hands them on
 DONE = float("inf")  # rank of a pair that is no piece or was skipped
 # Superscripts, subscripts and fractions are no letters, though \w holds them.
 SIGNS = "\u00b2\u00b3\u00b9\u00bc-\u00be\u2070-\u209f\u2150-\u218f"
@@ -237,7 +238,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, dropout: float = D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary, dropout, seed)
-        for batch in batches:
+        for batch in (b.slice(start, ROWS_AT_ONCE) for b in batches for start in range(0, b.num_rows, ROWS_AT_ONCE)):
             flat, ends, same = array("i"), array("i", [0]), []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 text = text.as_py() or ""
