@@ -16,8 +16,10 @@ from plover.plans.rating_sql import SIMILAR_ITEMS_SQL
 from plover.plans.recommendations import popular_hits, recommendation_hit_rate, similar_items
 
 
-@pytest.mark.parametrize("block", [1_000, 40])
-def test_similar_items(spark, sf001, monkeypatch, block):
+@pytest.mark.parametrize("block,many", [(1_000, 10_000), (40, 4)])
+def test_similar_items(spark, sf001, monkeypatch, block, many):
+    monkeypatch.setattr(similarity, "MANY_PAIRS", many)
+    monkeypatch.setattr(similarity, "PAIRS_AT_ONCE", 100 * many)
     monkeypatch.setattr(similarity, "ITEMS_PER_BLOCK", block)
     monkeypatch.setattr(similarity, "USERS_PER_BLOCK", 10 * block)
     found = similar_items(spark, sf001)
