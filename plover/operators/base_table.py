@@ -6,10 +6,12 @@ Rules:
 - exact repeats count once, and for a (user, item) pair the latest timestamp
   wins, the higher rating on a tie.
 
-The pair reduction is an aggregate (``max`` of a (ts, rating) struct), so
-repeated rows and very active users are combined map-side before the
-shuffle; no group of copies ever lands in one task.  The reduction runs
-before the catalog join, which is equivalent because every film attribute
+The pair reduction is an aggregate.  Since
+nearly all pairs are rated once, combining them before the shuffle would only
+sort and spill them, so the plain rows are shuffled, once.  They are dealt by
+item and a slice of the users: an item's rows lie together, which keeps stored
+tables small, and a hot item is still spread over many tasks.  The reduction
+runs before the catalog join, which is equivalent because every film attribute
 is fixed per item, and shrinks the join input.  The join itself is left to
 the optimizer: a small catalog is broadcast by AQE at run time, a large one
 is sort-merged with skew splitting for hot items.
@@ -26,6 +28,10 @@ from plover.functions.titles import release_year
 BASE_COLUMNS = ["user_id", "item_id", "rating", "ts", "title", "genres", "release_year", "rating_year"]
 
 
+# Slices of users that the rows of one item are dealt by.
+USER_SLICES = 16
+
+
 def clean_ratings(ratings: DataFrame) -> DataFrame:
     """Rating rows that pass the row checks (no nulls, allowed star value)."""
     return ratings.where(
@@ -37,12 +43,17 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def latest_per_pair(ratings: DataFrame) -> DataFrame:
-    """One row per (user_id, item_id): latest ts, higher rating on a tie."""
-    return (
-        ratings.groupBy("user_id", "item_id")
-        .agg(F.max(F.struct("ts", "rating")).alias("last"))
-        .select("user_id", "item_id", F.col("last.rating").alias("rating"), F.col("last.ts").alias("ts"))
-    )
+    """One row per (user_id, item_id) of clean ratings: latest ts, higher rating on a tie.
+
+    Time and half stars are compared as one number, time first, which a hash
+    aggregate can hold; a struct of both would have all rows sorted.  Any time
+    that has a calendar date leaves the four bits for the half stars free.
+    """
+    dealt = ratings.withColumn("_slice", F.pmod("user_id", F.lit(USER_SLICES))).repartition("item_id", "_slice")
+    packed = F.shiftleft("ts", 4) + (F.col("rating") * 2).cast("long")
+    last = dealt.groupBy("item_id", "_slice", "user_id").agg(F.max(packed).alias("last"))
+    rating = F.col("last").bitwiseAND(F.lit(15)) / 2
+    return last.select("user_id", "item_id", rating.alias("rating"), F.shiftright("last", 4).alias("ts"))
 
 
 def complete_films(films: DataFrame) -> DataFrame:
@@ -53,7 +64,9 @@ def complete_films(films: DataFrame) -> DataFrame:
 def build_base_rows(ratings: DataFrame, films: DataFrame) -> DataFrame:
     """One clean row per (user_id, item_id) with title, genres, release and rating year."""
     pairs = latest_per_pair(clean_ratings(ratings))
-    joined = pairs.join(complete_films(films), "item_id", "inner")
+    # the year is read from each title once, not for every rating
+    catalog = complete_films(films).withColumn("release_year", release_year(F.col("title")))
+    joined = pairs.join(catalog, "item_id", "inner")
     return joined.select(
         "user_id",
         "item_id",
@@ -61,6 +74,6 @@ def build_base_rows(ratings: DataFrame, films: DataFrame) -> DataFrame:
         "ts",
         "title",
         "genres",
-        release_year(F.col("title")).alias("release_year"),
+        "release_year",
         epoch_year(F.col("ts")).alias("rating_year"),
     )

@@ -7,6 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from plover.operators.base_table import latest_per_pair
 from plover.operators.indexing import dense_index
 from plover.operators.splits import assign_folds, stratified_draw, warm_start_repair
 
@@ -56,6 +57,24 @@ def test_stratified_draw_matches_brute_force_and_ignores_partitioning(spark):
         assert got.count() == len(rows)
 
 
+def test_draw_ranks_only_the_rows_where_a_quota_ends(spark):
+    rows = [(u, i, [0.5, 3.0, 4.0, 5.0][(u + i) % 4]) for u in range(60) for i in range(60)]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    got = stratified_draw(df, "rating", ["user_id", "item_id"], hex_digits=1)
+    assert {(r.user_id, r.item_id) for r in got.where("is_drawn").collect()} == _brute_draw(rows)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    ranked = plan[plan.index("Window [row_number") :]
+    assert "(_bucket#" in ranked and "= _end#" in ranked
+
+
+def test_latest_rating_of_a_pair(spark):
+    rows = [(1, 1, 4.5, 10), (1, 1, 0.5, 11), (1, 2, 3.0, 7), (1, 2, 5.0, 7), (1, 2, 5.0, 7), (2, 1, 1.0, -5), (2, 1, 5.0, -6), (-3, 1, 2.5, 0)]
+    df = latest_per_pair(spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "SortAggregate" not in plan
+    assert sorted(df.collect()) == [(-3, 1, 2.5, 0), (1, 1, 0.5, 11), (1, 2, 5.0, 7), (2, 1, 1.0, -5)]
+
+
 def test_warm_start_repair_keeps_every_row(spark):
     rows = [(1, 1, True), (1, 2, False), (2, 1, False), (3, 1, True), (2, 3, True), (4, 4, True), (4, 5, False)]
     df = spark.createDataFrame(rows, "user_id long, item_id long, is_drawn boolean")
