@@ -27,6 +27,23 @@ def test_similar_items(spark, sf001, monkeypatch, block, many):
     assert_same(found, sf001, SIMILAR_ITEMS_SQL, keys=["item_id", "rank"])
 
 
+def test_ratings_meet_only_the_items_of_their_user(spark, monkeypatch):
+    """Sixty groups of users and films without anything in common: their films never meet in a task."""
+    monkeypatch.setattr(similarity, "ITEMS_PER_BLOCK", 2)
+    met = spark.sparkContext.accumulator(0)
+    plain = similarity.block_sums
+
+    def counted(rows, more_than=0):
+        met.add(len(rows))
+        return plain(rows, more_than)
+
+    monkeypatch.setattr(similarity, "block_sums", counted)
+    rows = [(10 * g + u, 2 * g + i, float(1 + (u * (i + 1)) % 5)) for g in range(60) for u in range(5) for i in range(2)]
+    found = similarity.co_rating_sums(spark.createDataFrame(rows, "user_id long, item_id long, rating double"), 3).collect()
+    assert sorted((*sorted((r.item_a, r.item_b)), r.n) for r in found) == [(2 * g, 2 * g + 1, 5) for g in range(60)]
+    assert met.value <= 4 * len(rows)
+
+
 def test_similar_items_of_odd_tables(spark, odd):
     assert_same(similar_items(spark, odd), odd, SIMILAR_ITEMS_SQL, keys=["item_id", "rank"])
 
