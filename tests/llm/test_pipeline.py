@@ -43,3 +43,17 @@ def test_run_keeps_rows_whatever_columns_documents_has(spark, tmp_path):
     assert sorted(r["doc_id"] for r in tokens) == list(range(1, 20))
     assert all(r["lossless"] and r["n_tokens"] > 40 for r in tokens)
     assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_texts_are_not_shuffled_to_drop_a_few_near_copies(spark, monkeypatch):
+    """The list of dropped rows is short enough to be sent out, though that of the others is not."""
+    texts = [" ".join("".join(random.Random(i * 50 + j).choices("abcdefgh", k=6)) for j in range(30)) for i in range(3000)]
+    docs = spark.createDataFrame([(i, t, "en", None, None) for i, t in enumerate([*texts, texts[7]])], SCHEMA)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8000")
+    try:
+        kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+        assert sorted(r["doc_id"] for r in kept.collect()) == list(range(3000))
+        assert "BroadcastHashJoin" in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
