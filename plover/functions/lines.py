@@ -17,7 +17,7 @@ from plover.functions.ratings import is_valid_rating
 
 # Characters stripped from both ends of a record and of each field:
 # tab, line feed, vertical tab, form feed, carriage return, blank, byte order mark.
-BLANKS = r"[\t\n\x0B\f\r \x{FEFF}]"
+BLANKS = "\t\n\x0b\f\r \ufeff"
 FIELD_SEPARATOR = "::"
 INTEGER_TEXT = r"^-?[0-9]+$"
 DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -30,7 +30,7 @@ PARSED_FIELDS = ["user_id", "item_id", "rating", "ts"]
 
 
 def strip_blanks(text: Column) -> Column:
-    return F.regexp_replace(text, f"^{BLANKS}+|{BLANKS}+$", "")
+    return F.btrim(text, F.lit(BLANKS))
 
 
 def _integer(text: Column) -> Column:
@@ -42,22 +42,29 @@ def _decimal(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 
-def parse_rating_line(line: Column) -> Column:
-    """Struct (user_id, item_id, rating, ts, reason); reason is null for a good record."""
-    fields = F.split(strip_blanks(line), FIELD_SEPARATOR, -1)
-    texts = [strip_blanks(F.try_element_at(fields, F.lit(i))) for i in range(1, 5)]
-    user_id, item_id, ts = _integer(texts[0]), _integer(texts[1]), _integer(texts[3])
-    rating = _decimal(texts[2])
-    numbers_ok = user_id.isNotNull() & item_id.isNotNull() & rating.isNotNull() & ts.isNotNull()
-    reason = (
-        F.when(F.size(fields) != 4, F.lit(REASON_FIELDS))
+def record_texts(line: Column) -> Column:
+    """The texts between the separators of a record."""
+    return F.split(strip_blanks(line), FIELD_SEPARATOR, -1)
+
+
+def rating_fields(texts: Column) -> dict[str, Column]:
+    """The typed fields of a record's texts, null where a text does not parse."""
+    user_id, item_id, rating, ts = (strip_blanks(F.try_element_at(texts, F.lit(i))) for i in range(1, 5))
+    return {"user_id": _integer(user_id), "item_id": _integer(item_id), "rating": _decimal(rating), "ts": _integer(ts)}
+
+
+def reject_reason(texts: Column, fields: dict[str, Column]) -> Column:
+    """Why a record is rejected; null for a good one."""
+    numbers_ok = fields["user_id"].isNotNull() & fields["item_id"].isNotNull() & fields["rating"].isNotNull() & fields["ts"].isNotNull()
+    return (
+        F.when(F.size(texts) != 4, F.lit(REASON_FIELDS))
         .when(~numbers_ok, F.lit(REASON_NUMBER))
-        .when(~is_valid_rating(rating), F.lit(REASON_RANGE))
-    )
-    return F.struct(
-        user_id.alias("user_id"),
-        item_id.alias("item_id"),
-        rating.alias("rating"),
-        ts.alias("ts"),
-        reason.alias("reason"),
+        .when(~is_valid_rating(fields["rating"]), F.lit(REASON_RANGE))
     )
+
+
+def parse_rating_line(line: Column) -> Column:
+    """Struct (user_id, item_id, rating, ts, reason); reason is null for a good record."""
+    texts = record_texts(line)
+    fields = rating_fields(texts)
+    return F.struct(*[c.alias(name) for name, c in fields.items()], reject_reason(texts, fields).alias("reason"))

@@ -16,17 +16,16 @@ import io
 import sys
 import zipfile
 from collections.abc import Iterator
-from itertools import count, islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plover.functions.lines import parse_rating_line, strip_blanks
+from plover.functions.lines import PARSED_FIELDS, rating_fields, record_texts, reject_reason, strip_blanks
 from plover.session import ship_by_value
 
 LINES_SCHEMA = "archive string, member string, line_no long, line string"
-CHUNK_LINES = 100_000
+CHUNK_CHARACTERS = 2_000_000
 
 
 def _open(path: str):
@@ -40,19 +39,20 @@ def _open(path: str):
 
 
 def _member_lines(patterns: list[str]):
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for path in (p for pdf in batches for p in pdf["path"]):
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (p for batch in batches for p in batch["path"].to_pylist()):
             with _open(path) as file, zipfile.ZipFile(file) as archive:
                 for name in archive.namelist():
                     if not any(fnmatch.fnmatch(name, p) for p in patterns):
                         continue
                     with archive.open(name) as member:
-                        lines = io.TextIOWrapper(member, "utf-8", "replace", newline="\n")
-                        for start in count(1, CHUNK_LINES):
-                            part = [line.removesuffix("\n") for line in islice(lines, CHUNK_LINES)]
-                            if not part:
-                                break
-                            yield pd.DataFrame({"archive": path, "member": name, "line_no": range(start, start + len(part)), "line": part})
+                        text, start = io.TextIOWrapper(member, "utf-8", "replace", newline="\n"), 1
+                        while part := text.read(CHUNK_CHARACTERS) + text.readline():
+                            lines = pa.array(part.removesuffix("\n").split("\n"), pa.string())
+                            end = start + len(lines)
+                            columns = {"archive": pa.repeat(path, len(lines)), "member": pa.repeat(name, len(lines))}
+                            yield pa.RecordBatch.from_pydict(columns | {"line_no": pa.array(range(start, end), pa.int64()), "line": lines})
+                            start = end
 
     return extract
 
@@ -61,13 +61,7 @@ def member_lines(spark: SparkSession, folder: str, *member_globs: str, archive_g
     """(archive, member, line_no, line) for every line of every member that matches one of the globs."""
     ship_by_value(sys.modules[__name__])
     files = spark.read.format("binaryFile").option("pathGlobFilter", archive_glob).load(folder)
-    return files.select("path").mapInPandas(_member_lines(list(member_globs)), LINES_SCHEMA)
-
-
-def rating_fields() -> dict[str, Column]:
-    """Typed rating fields of a line and the reason it is rejected (null when good)."""
-    parsed = parse_rating_line(F.col("line"))
-    return {c: parsed[c] for c in ("user_id", "item_id", "rating", "ts", "reason")}
+    return files.select("path").mapInArrow(_member_lines(list(member_globs)), LINES_SCHEMA)
 
 
 CATALOG_RECORD = r"^([0-9]+)::(.*)::([^:]*)$"
@@ -93,12 +87,18 @@ def scan_zip_archives(spark: SparkSession, folder: str, ratings_member: str = "*
     item_id, rating, ts, title, genres, reason.
     """
     lines = member_lines(spark, folder, ratings_member, catalog_member)
-    is_rating = F.col("member").rlike(fnmatch.translate(ratings_member))
-    rating, catalog = rating_fields(), catalog_fields()
+    lines = lines.withColumn("is_rating", F.col("member").rlike(fnmatch.translate(ratings_member)))
+    # One step after the other: in a single one, each column would split and convert the line anew.
+    lines = lines.withColumn("texts", F.when(F.col("is_rating"), record_texts(F.col("line"))))
+    lines = lines.withColumns(rating_fields(F.col("texts")))
+    is_rating, catalog = F.col("is_rating"), catalog_fields()
+    rating = {name: F.col(name) for name in PARSED_FIELDS}
+    rating["reason"] = reject_reason(F.col("texts"), rating)
 
     def field(name: str) -> Column:
-        value = F.when(is_rating, rating[name]) if name in rating else F.when(~is_rating, catalog[name])
-        return (value.otherwise(catalog[name]) if name in rating and name in catalog else value).alias(name)
+        if name not in catalog:
+            return rating[name]
+        return F.when(is_rating, rating.get(name)).otherwise(catalog[name]).alias(name)
 
     names = ["user_id", "item_id", "rating", "ts", "title", "genres", "reason"]
     kind = F.when(is_rating, "rating").otherwise("catalog").alias("kind")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
 
 from plover.sources.tables import read_films, read_price_bars, read_ratings
 from plover.sources.text_files import (
@@ -14,6 +15,8 @@ from plover.sources.text_files import (
     read_rating_records,
     series_folder,
 )
+from plover.sources import zip_members
+from plover.sources.zip_members import member_lines, scan_zip_archives
 
 
 def test_rating_records_round_trip(spark, sf0001):
@@ -61,3 +64,30 @@ def test_price_files_keep_series_and_empty_fields(spark):
     bars.write.partitionBy(SERIES_FOLDER).option("header", "true").option("sep", ";").csv(folder)
     got = [(r.series_id, r.price, r.volume) for r in read_price_files(spark, folder).where("day = date'2020-01-02'").collect()]
     assert sorted(got, key=repr) == sorted(rows, key=repr)
+
+
+def test_archives_split_each_line_once(spark, monkeypatch, capsys):
+    monkeypatch.setattr(zip_members, "CHUNK_CHARACTERS", 5)
+    folder = tempfile.mkdtemp(prefix="text-", dir="/tmp")
+    # Made-up ratings and films, with blanks, an empty line and lines that do not parse.
+    lines = ["1::10::4.5::900", " 2 :: 11::3::901\r", "", "3::x::4::902", "4::12::4.2::903", "5::13::5::904"]
+    with zipfile.ZipFile(os.path.join(folder, "a.zip"), "w") as archive:
+        archive.writestr("d/ratings.dat", "\n".join(lines))
+        archive.writestr("d/movies.dat", "10::A::B (2001)::Drama\nbroken\n")
+        archive.writestr("d/readme.txt", "1::1::1::1\n")
+    read = member_lines(spark, folder, "*ratings.dat").select("line_no", "line").collect()
+    assert sorted(map(tuple, read)) == list(enumerate(lines, 1))
+    found = scan_zip_archives(spark, folder)
+    rows = found.select("kind", "line_no", "user_id", "item_id", "rating", "ts", "title", "genres", "reason").collect()
+    assert sorted(map(tuple, rows), key=lambda r: r[:2]) == [
+        ("catalog", 1, None, 10, None, None, "A::B (2001)", "Drama", None),
+        ("catalog", 2, None, None, None, None, None, None, "fields"),
+        ("rating", 1, 1, 10, 4.5, 900, None, None, None),
+        ("rating", 2, 2, 11, 3.0, 901, None, None, None),
+        ("rating", 3, None, None, None, None, None, None, "fields"),
+        ("rating", 4, 3, None, 4.0, 902, None, None, "number"),
+        ("rating", 5, 4, 12, 4.2, 903, None, None, "range"),
+        ("rating", 6, 5, 13, 5.0, 904, None, None, None),
+    ]
+    found.explain()
+    assert capsys.readouterr().out.count("split(") == 1
