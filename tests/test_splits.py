@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plover.operators.base_table import latest_per_pair
 from plover.operators.indexing import dense_index
 from plover.operators.splits import assign_folds, stratified_draw, warm_start_repair
+from plover.plans import context
 
 
 def _rows(n_users=40, n_items=25):
@@ -90,6 +91,26 @@ def test_warm_start_repair_keeps_every_row(spark):
     }
 
 
+def test_holdout_writes_undrawn_rows_once(spark, tmp_path, monkeypatch):
+    rows = _rows()
+    ratings = spark.createDataFrame([(u, i, r, 1_000_000_000 + u) for u, i, r in rows], "user_id long, item_id long, rating double, ts long")
+    ratings.write.parquet(str(tmp_path / "ratings.parquet"))
+    films = spark.createDataFrame([(i, f"Film {i} (1990)", "Drama") for i in range(1, 26)], "item_id long, title string, genres string")
+    films.write.parquet(str(tmp_path / "films.parquet"))
+    written, write = [], context.stage
+
+    def counted(df, name):
+        written.append(write(df, name))
+        return written[-1]
+
+    monkeypatch.setattr(context, "stage", counted)
+    split = context.holdout(spark, str(tmp_path))
+    got = split.collect()
+    assert sorted((r.user_id, r.item_id, r.rating) for r in got) == sorted(rows)
+    assert {(r.user_id, r.item_id) for r in got if r.is_drawn} == _brute_draw(rows)
+    assert sum(df.count() for df in written) < 1.5 * len(rows)
+
+
 def test_folds_are_balanced_and_repeatable(spark):
     df = spark.createDataFrame([(u, i) for u in range(50) for i in range(7)], "user_id long, item_id long")
     a = assign_folds(df.repartition(3), ["user_id", "item_id"], k=10)
